@@ -150,9 +150,10 @@ def read_crawl_table(spark: SparkSession, target: str, schema: StructType) -> Da
 def swap_table(spark: SparkSession, new_version: str, target: str) -> str:
     """Put a fully written table in place of ``target`` by two renames.
 
-    Readers see the old table or the new one, never a mix of files; the old
-    version is kept beside it, under the returned name, for the owner to
-    remove once no reader uses it.
+    Readers see the old table or the new one, never a mix of their files (a
+    reader listing in the instant between the renames finds no table and
+    retries). The old version is kept beside it, under the returned name,
+    for its owner to remove once no reader uses it.
     """
     retired = f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}"
     if not rename(spark, target, retired):
