@@ -83,8 +83,8 @@ def merge_into_table(
 ) -> str | None:
     """Merge a batch into the current-state table stored at ``path``.
 
-    Returns the name the previous version was moved to (kept for readers
-    still using it; its owner removes it), or ``None`` for a new table.
+    Returns the name the previous version was kept under (see
+    :func:`quotewise.sources.sinks.swap_table`), or ``None``.
     """
     exists = sinks.path_exists(spark, path)
     current = spark.read.schema(schema).parquet(path) if exists else None
@@ -92,8 +92,7 @@ def merge_into_table(
     staged = f"{path.rstrip('/')}.merging-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged)
     if not exists:
-        if not sinks.rename(spark, staged, path):
-            raise RuntimeError(f"could not create {path}")
+        sinks.place_new_table(spark, staged, path)
         return None
     return sinks.swap_table(spark, staged, path)
 

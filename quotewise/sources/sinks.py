@@ -147,18 +147,36 @@ def read_crawl_table(spark: SparkSession, target: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(target)
 
 
-def swap_table(spark: SparkSession, new_version: str, target: str) -> str:
+# Tables this process put in place during the current run: their versions
+# are its own, so it may remove them once they are replaced again.
+_PLACED_THIS_RUN: set[str] = set()
+
+
+def swap_table(spark: SparkSession, new_version: str, target: str) -> str | None:
     """Put a fully written table in place of ``target`` by two renames.
 
     Readers see the old table or the new one, never a mix of their files (a
     reader listing in the instant between the renames finds no table and
-    retries). The old version is kept beside it, under the returned name,
-    for its owner to remove once no reader uses it.
+    retries). An old version that this process itself put in place during
+    this run is removed; any other old version is kept beside the table,
+    under the returned name, for its owner to remove.
     """
     retired = f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}"
+    own = target in _PLACED_THIS_RUN
     if not rename(spark, target, retired):
         raise RuntimeError(f"could not move {target} aside")
     if not rename(spark, new_version, target):
         rename(spark, retired, target)
         raise RuntimeError(f"could not move {new_version} into place")
+    _PLACED_THIS_RUN.add(target)
+    if own:
+        remove_own(spark, retired)
+        return None
     return retired
+
+
+def place_new_table(spark: SparkSession, new_version: str, target: str) -> None:
+    """Move a fully written table to a path where no table exists yet."""
+    if not rename(spark, new_version, target):
+        raise RuntimeError(f"could not create {target}")
+    _PLACED_THIS_RUN.add(target)
