@@ -108,6 +108,17 @@ def with_previous(
     return over_chunks(df, keys, seq, 1, compute)
 
 
+def with_following(
+    df: DataFrame, keys: Sequence[str], seq: str, columns: Sequence[str], prefix: str = "next_"
+) -> DataFrame:
+    """Add the next row's value of each column (null on a key's last row),
+    by running :func:`with_previous` over the reversed order."""
+    reversed_seq = "_rev_" + seq
+    flipped = df.withColumn(reversed_seq, -F.col(seq))
+    out = with_previous(flipped, keys, reversed_seq, columns, prefix)
+    return out.drop(reversed_seq)
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -281,3 +292,27 @@ def asof_join(
     matched = inside.join(carry, [*keys, "_b"], "left").withColumn("_m", F.coalesce("_in", "_carry"))
     ref_cols = [prefix + c for c in take] + [prefix + row_time, prefix + tie]
     return matched.select("_probe_key.*", *[F.col("_m." + c).alias(c) for c in ref_cols])
+
+
+def forward_range_min(
+    df: DataFrame, keys: Sequence[str], ts: str, value: str, horizon_micros: int, out: str
+) -> DataFrame:
+    """Add the minimum of ``value`` over the key's rows stamped in
+    ``(ts, ts + horizon]``, null when there are none.
+
+    Rows are split into time buckets of ``horizon`` length; each bucket also
+    receives the next bucket's rows as context, which holds every row a
+    window of that length can reach, so a range window per (key, bucket) is
+    exact while no key is ever gathered whole.
+    """
+    micros = F.unix_micros(F.col(ts))
+    own = F.floor(micros / F.lit(horizon_micros))
+    spread = df.withColumn("_own", own).withColumn("_t", micros).withColumn(
+        "_bucket", F.explode(F.array(own, own - 1))
+    )
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(1, horizon_micros)
+    return (
+        spread.withColumn(out, F.min(value).over(w))
+        .where(F.col("_bucket") == F.col("_own"))
+        .drop("_own", "_t", "_bucket")
+    )

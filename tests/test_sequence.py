@@ -157,3 +157,19 @@ def test_asof_join_matches_brute_force(spark):
         cands = [x for x in refs if x[0] == k and x[1] <= t]
         best = max(cands, key=lambda x: (x[1], x[2])) if cands else None
         assert got[pid] == ((best[3], best[2]) if best else (None, None)), pid
+
+
+def test_with_following_and_forward_range_min(spark):
+    from quotewise.operators.sequence import forward_range_min, with_following
+
+    rows = _rows(60)
+    df = spark.createDataFrame(rows, "k string, sid long, ts timestamp, v double")
+    seq = number_rows(df, ["k"], [F.col("ts"), F.col("sid")], F.lit(0))
+    nxt = {r.sid: r.next_v for r in with_following(seq, ["k"], "seq", ["v"]).collect()}
+    horizon = 6 * 3_600_000_000
+    fmin = {r.sid: r.m for r in forward_range_min(df, ["k"], "ts", "v", horizon, "m").collect()}
+    for k, seq_rows in _expected_order(rows).items():
+        for i, (sid, t, _) in enumerate(seq_rows):
+            assert nxt[sid] == (seq_rows[i + 1][2] if i + 1 < len(seq_rows) else None)
+            ahead = [v for (_, t2, v) in seq_rows if t < t2 <= t + dt.timedelta(hours=6)]
+            assert fmin[sid] == (min(ahead) if ahead else None)
