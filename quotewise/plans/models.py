@@ -16,13 +16,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.functions.predicates import is_finite
 from quotewise.functions.timeutil import MICROS_PER_HOUR, utc_hour, utc_midnight
 from quotewise.operators.sequence import forward_range_min, over_chunks, with_following
-from quotewise.plans.analytics import KEY, price_sequence
+from quotewise.plans.analytics import KEY, hourly_returns, price_sequence
 from quotewise.sources.sinks import work_root
 from quotewise.sources.tables import read_assets
 
@@ -150,17 +150,11 @@ def hourly_return_profiles(assets: DataFrame) -> DataFrame:
     The grid has one slot per hour of the span, so a vector's size depends
     on the time span, not on the number of snapshots.
     """
-    rows = assets.where(F.col("asset_id").isNotNull() & F.col("updated_at").isNotNull() & is_finite("price") & (F.col("price") > 0))
-    closes = rows.groupBy("asset_id", utc_hour("updated_at").alias("hour_start")).agg(
-        F.max_by("price", F.struct("updated_at", "snapshot_id")).alias("close")
-    )
-    # One row per asset and hour: a window per asset sees at most the span's hours.
-    w = Window.partitionBy("asset_id").orderBy("hour_start")
-    rets = closes.withColumn("ret", F.log(F.col("close") / F.lag("close").over(w))).where(F.col("ret").isNotNull())
+    rets = hourly_returns(assets)
     # The span of the table is two values: read them with one small aggregate.
-    span = closes.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    span = rets.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
     if span["lo"] is None:
-        return closes.sparkSession.createDataFrame([], "asset_id string, n_hours long, features vector")
+        return rets.sparkSession.createDataFrame([], "asset_id string, n_hours long, features vector")
     n_slots = int((span["hi"] - span["lo"]).total_seconds() // 3600) + 1
     slot = ((F.unix_micros("hour_start") - F.unix_micros(F.lit(span["lo"]))) / F.lit(MICROS_PER_HOUR)).cast("int")
     stats = rets.groupBy("asset_id").agg(F.avg("ret").alias("_m"), F.stddev_pop("ret").alias("_s"), F.count("*").alias("n_hours"))
