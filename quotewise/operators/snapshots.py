@@ -13,14 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_snapshots(df: DataFrame, key: str = "snapshot_id") -> DataFrame:
-    """One row per snapshot id.
-
-    Copies carry equal values, so any row of an id represents it. The
-    shuffle is on the id, a high-cardinality hash key, so it spreads evenly
-    even when one asset or exchange holds a large share of the rows.
+def distinct_snapshots(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per snapshot id, keeping ``snapshot_id`` and ``columns``
+    (every column when ``columns`` is None).
+
+    Rows sharing a snapshot id are copies with equal values in every column,
+    so removing duplicate rows over the kept columns leaves exactly one row
+    per id. Selecting first keeps column pruning intact down to the scan;
+    the ``distinct`` then runs as a hash aggregate that drops copies inside
+    each partition before the shuffle (``dropDuplicates`` on the id alone
+    plans a sort-based aggregate to carry text columns), and the shuffle
+    hashes whole rows, which spreads evenly even when one asset or exchange
+    holds many of them.
     """
-    return df.dropDuplicates([key])
+    if columns is not None:
+        df = df.select("snapshot_id", *[c for c in columns if c != "snapshot_id"])
+    return df.distinct()
 
 
 def newest_rows(df: DataFrame, keys: Sequence[str], ts: str = "updated_at") -> DataFrame:

@@ -36,7 +36,8 @@ def approx_distinct_markets_per_exchange(markets: DataFrame, rsd: float = DISTIN
 def approx_price_quantiles(assets: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of each asset's price per UTC date."""
     rows = distinct_snapshots(
-        assets.where(F.col("asset_id").isNotNull() & F.col("updated_at").isNotNull() & is_finite("price"))
+        assets.where(F.col("asset_id").isNotNull() & F.col("updated_at").isNotNull() & is_finite("price")),
+        ["asset_id", "updated_at", "price"],
     )
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return (

@@ -108,7 +108,9 @@ def portfolio_allocation(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_
 
 def portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sum of held pairs' prices per run label since ``as_of``, in label order."""
-    day = distinct_snapshots(markets_of_held_pairs(since_day_start(markets, as_of), holdings))
+    day = distinct_snapshots(
+        markets_of_held_pairs(since_day_start(markets, as_of), holdings), [*PAIR, "hour_minute", "price"]
+    )
     per_pair = day.groupBy(*PAIR, "hour_minute").agg(F.sum(usable("price")).alias("pair_sum"))
     weighted = per_pair.join(held_pair_counts(holdings), PAIR, "inner")
     return (
@@ -129,7 +131,9 @@ def _mover_series(markets: DataFrame, holdings: DataFrame, as_of, gainer: bool)
         1,
     ).select(*PAIR)
     # The winner is at most one row, so broadcasting it is bounded.
-    series = distinct_snapshots(day.join(F.broadcast(winner), PAIR, "left_semi"))
+    series = distinct_snapshots(
+        day.join(F.broadcast(winner), PAIR, "left_semi"), [*PAIR, "updated_at", "price", "hour_minute"]
+    )
     return series.select(
         "snapshot_id",
         "exchange_id",
@@ -152,7 +156,9 @@ def portfolio_top_loser_series(markets: DataFrame, holdings: DataFrame, as_of=DE
 
 def holdings_history(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     """Every holding paired with every stored snapshot of its pair."""
-    history = distinct_snapshots(markets_of_held_pairs(markets, holdings))
+    history = distinct_snapshots(
+        markets_of_held_pairs(markets, holdings), [*PAIR, "quote_asset", "price", "updated_at", "hour_minute"]
+    )
     return held_pairs(holdings).join(history, PAIR, "inner").select(
         "holding_id",
         "snapshot_id",
@@ -211,7 +217,9 @@ def customer_portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_
     Market rows are summed per pair and label before they meet the holdings,
     so a popular pair is not copied once per holder before the shuffle.
     """
-    day = distinct_snapshots(markets_of_held_pairs(since_day_start(markets, as_of), holdings))
+    day = distinct_snapshots(
+        markets_of_held_pairs(since_day_start(markets, as_of), holdings), [*PAIR, "hour_minute", "price"]
+    )
     per_pair = day.groupBy(*PAIR, "hour_minute").agg(F.sum(usable("price")).alias("pair_sum"))
     weighted = per_pair.join(held_pair_counts(holdings, ["customer_id"]), PAIR, "inner")
     return weighted.groupBy("customer_id", "hour_minute").agg(
@@ -239,7 +247,9 @@ def portfolio_value_by_day_label(
     """Portfolio value per UTC date and run label, so equal labels of
     different days stay apart; ``n_quotes`` counts matches, priced or not."""
     rows = between_days(markets, from_date, to_date)
-    day = distinct_snapshots(markets_of_held_pairs(rows, holdings)).withColumn("quote_date", utc_date("updated_at"))
+    day = distinct_snapshots(
+        markets_of_held_pairs(rows, holdings), [*PAIR, "updated_at", "hour_minute", "price"]
+    ).withColumn("quote_date", utc_date("updated_at"))
     per_pair = day.groupBy(*PAIR, "quote_date", "hour_minute").agg(
         F.sum(usable("price")).alias("pair_sum"), F.count("*").alias("pair_n")
     )
