@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from quotewise.functions.timeutil import MICROS_PER_DAY
 
 DEFAULT_CHUNK = 50_000
+# Rows a time bucket of one key should hold at most, when time is spread evenly.
+BUCKET_ROWS = 500_000
 
 
 def day_bucket(ts: str = "updated_at") -> Column:
@@ -35,24 +37,56 @@ def day_bucket(ts: str = "updated_at") -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY))
 
 
+def key_time_grid(df: DataFrame, keys: Sequence[str], ts: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """Per key: the start ``_t0`` and width ``_width`` (microseconds) of time
+    buckets holding about ``rows_per_bucket`` rows each.
+
+    A key with few rows gets one bucket; a hot key gets as many narrow
+    buckets as its row count needs, so no bucket of a hot key is larger than
+    a cold key's. The result has one row per key: small, and joined back by
+    key (Spark broadcasts it when its measured size allows).
+    """
+    rows_per_bucket = rows_per_bucket or BUCKET_ROWS
+    micros = F.unix_micros(F.col(ts))
+    stats = df.where(F.col(ts).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")
+    )
+    n_buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_buckets)).cast("long")
+    return stats.select(*keys, "_t0", width.alias("_width"))
+
+
+def with_time_bucket(df: DataFrame, grid: DataFrame, keys: Sequence[str], ts: str, out: str = "_tbucket") -> DataFrame:
+    """Add each row's bucket on its key's grid (0 for keys off the grid)."""
+    joined = df.join(grid, list(keys), "left")
+    bucket = F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_width"))
+    return joined.withColumn(out, F.coalesce(bucket, F.lit(0)).cast("long")).drop("_t0", "_width")
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    bucket: Column | str,
     seq: str = "seq",
     distinct_on: str | None = None,
 ) -> DataFrame:
     """Add ``seq``, the 1-based position of each row within its key.
 
     ``bucket`` must not decrease along ``order`` and ``order`` must be unique
-    within a key. Key columns must be non-null. With ``distinct_on``, rows
-    repeating that column's value within a (key, bucket) count once: copies
-    of a snapshot share key and bucket, so one shuffle on (key, bucket)
-    serves the deduplication, the in-bucket numbering and the bucket counts.
+    within a key. Given as the name of a timestamp column, buckets come from
+    :func:`key_time_grid`, sized to the key's row count; a column expression
+    is used as it is. Key columns must be non-null. With ``distinct_on``,
+    rows repeating that column's value within a (key, bucket) count once:
+    copies of a snapshot share key and bucket, so one shuffle on
+    (key, bucket) serves the deduplication, the numbering and the counts.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    if isinstance(bucket, str):
+        b = with_time_bucket(df, key_time_grid(df, keys, bucket), keys, bucket, "_bucket")
+    else:
+        b = df.withColumn("_bucket", bucket)
+    b = b.repartition(*keys, "_bucket")
     if distinct_on is not None:
         b = b.dropDuplicates([*keys, "_bucket", distinct_on])
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
@@ -229,17 +263,19 @@ def asof_join(
     row_time: str,
     tie: str,
     take: Sequence[str],
-    bucket_micros: int = MICROS_PER_DAY,
+    bucket_micros: int | None = None,
     prefix: str = "ref_",
 ) -> DataFrame:
     """Attach to each probe the newest row of the same key with
     ``row_time <= probe_time`` (ties to the largest ``tie``).
 
-    Probes and rows are split into time buckets. A window over the union of
-    both sides finds matches inside a probe's bucket; the newest row of the
-    key's earlier buckets comes from a one-row-per-(key, bucket) table. The
-    taken columns get ``prefix``; probes without a match get nulls. Key
-    columns must be non-null on both sides.
+    Probes and rows are split into time buckets: of ``bucket_micros`` when
+    given, else per key from :func:`key_time_grid` over both sides, so a hot
+    key is cut into as many buckets as its volume needs. A window over the
+    union of both sides finds matches inside a probe's bucket; the newest
+    row of the key's earlier buckets comes from a one-row-per-(key, bucket)
+    table. The taken columns get ``prefix``; probes without a match get
+    nulls. Key columns must be non-null on both sides.
     """
     keys = list(keys)
     payload = F.struct(
@@ -249,23 +285,29 @@ def asof_join(
         F.col(row_time).alias(prefix + row_time),
         F.col(tie).alias(prefix + tie),
     )
-
-    def bucket_of(t: str) -> Column:
-        return F.floor(F.unix_micros(F.col(t)) / F.lit(bucket_micros))
-
+    if bucket_micros is None:
+        times = rows.select(*keys, F.col(row_time).alias("_ts")).unionByName(
+            probes.select(*keys, F.col(probe_time).alias("_ts"))
+        )
+        grid = key_time_grid(times, keys, "_ts")
+        rows = with_time_bucket(rows, grid, keys, row_time, "_b")
+        probes_b = with_time_bucket(probes, grid, keys, probe_time, "_b")
+    else:
+        rows = rows.withColumn("_b", F.floor(F.unix_micros(F.col(row_time)) / F.lit(bucket_micros)))
+        probes_b = probes.withColumn("_b", F.floor(F.unix_micros(F.col(probe_time)) / F.lit(bucket_micros)))
     r = rows.select(
         *keys,
-        bucket_of(row_time).alias("_b"),
+        "_b",
         F.unix_micros(F.col(row_time)).alias("_t"),
         F.lit(0).alias("_side"),
         F.col(tie).alias("_tie"),
         payload.alias("_ref"),
     )
     p_cols = probes.columns
-    p = probes.withColumn("_probe_key", F.struct(*[F.col(c) for c in p_cols]))
+    p = probes_b.withColumn("_probe_key", F.struct(*[F.col(c) for c in p_cols]))
     p = p.select(
         *keys,
-        bucket_of(probe_time).alias("_b"),
+        "_b",
         F.unix_micros(F.col(probe_time)).alias("_t"),
         F.lit(1).alias("_side"),
         F.lit(None).cast(r.schema["_tie"].dataType).alias("_tie"),

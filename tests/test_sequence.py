@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quotewise.operators import sequence
 from quotewise.operators.sequence import (
     asof_join,
     ewma,
@@ -38,6 +39,24 @@ def _rows(n_per_key, keys=("HOT", "B", "C"), seed=7):
     return out
 
 
+def test_adaptive_buckets_split_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUCKET_ROWS", 5)
+    rows = _rows(120)
+    df = spark.createDataFrame(rows, "k string, sid long, ts timestamp, v double")
+    out = number_rows(df, ["k"], [F.col("ts"), F.col("sid")], "ts")
+    got = {(r.k, r.sid): r.seq for r in out.collect()}
+    for k, seq_rows in _expected_order(rows).items():
+        for i, (sid, _, _) in enumerate(seq_rows, start=1):
+            assert got[(k, sid)] == i
+    grid = sequence.key_time_grid(df, ["k"], "ts")
+    buckets = sequence.with_time_bucket(df, grid, ["k"], "ts").groupBy("k", "_tbucket").count()
+    sizes = {}
+    for r in buckets.collect():
+        sizes.setdefault(r.k, []).append(r["count"])
+    # The hot key is cut into many buckets, each far smaller than the key.
+    assert len(sizes["HOT"]) >= 10 and max(sizes["HOT"]) < 40
+
+
 @pytest.fixture()
 def numbered(spark):
     rows = _rows(120)
@@ -134,7 +153,10 @@ def test_rank_median_even_and_odd(spark):
     assert got == {"a": 3.0, "b": 2.5, "c": 7.5, "d": 0.0}
 
 
-def test_asof_join_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_micros,rows_per_bucket", [(6 * 3_600_000_000, None), (None, 7), (None, 10_000)])
+def test_asof_join_matches_brute_force(spark, monkeypatch, bucket_micros, rows_per_bucket):
+    if rows_per_bucket is not None:
+        monkeypatch.setattr(sequence, "BUCKET_ROWS", rows_per_bucket)
     rng = random.Random(3)
     refs, probes = [], []
     for i in range(300):
@@ -150,7 +172,7 @@ def test_asof_join_matches_brute_force(spark):
     probes.append((999, "HOT", refs[0][1]))
     r = spark.createDataFrame(refs, "k string, ts timestamp, sid long, val double")
     p = spark.createDataFrame(probes, "pid long, k string, pts timestamp")
-    out = asof_join(p, r, ["k"], "pts", "ts", "sid", ["val"], bucket_micros=6 * 3_600_000_000)
+    out = asof_join(p, r, ["k"], "pts", "ts", "sid", ["val"], bucket_micros=bucket_micros)
     got = {row.pid: (row.ref_val, row.ref_sid) for row in out.collect()}
     assert len(got) == len(probes)
     for pid, k, t in probes:
