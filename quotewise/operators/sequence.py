@@ -358,3 +358,44 @@ def forward_range_min(
         .where(F.col("_bucket") == F.col("_own"))
         .drop("_own", "_t", "_bucket")
     )
+
+
+MEDIAN_ACCURACY = 100_000
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, tie: str, out: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per key (mean of the middle two for an even count).
+
+    A quantile sketch per key (bounded memory, merged across partitions)
+    brackets the middle ranks; rows below the bracket are only counted, and
+    rows inside it are counted per distinct value, so equal values collapse
+    and a hot key contributes a handful of rows to the final window. The
+    bracket is checked against the exact counts: keys where it does not
+    hold both middle ranks are answered by :func:`rank_median` instead.
+    """
+    keys = list(keys)
+    margin = 10.0 / accuracy
+    probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    stats = df.groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.percentile_approx(value, probs, accuracy).alias("_q")
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    tagged = df.join(stats, keys, "inner")
+    v = F.col(value)
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    counts = tagged.groupBy(*keys).agg(
+        F.count(F.when(v < F.col("_lo"), 1)).alias("_below"),
+        F.count(F.when(inside, 1)).alias("_mid"),
+        F.first("_n").alias("_n"),
+    )
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.ceil((F.col("_n") + 1) / 2)
+    checked = counts.withColumn("_ok", (F.col("_below") < k1) & (k2 <= F.col("_below") + F.col("_mid")))
+    good = checked.where("_ok").select(*keys, (k1 - F.col("_below")).alias("_t1"), (k2 - F.col("_below")).alias("_t2"))
+    middle = tagged.where(inside).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = middle.join(good, keys, "inner").withColumn("_cum", F.sum("_c").over(w))
+    fast = ranked.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("_cum") >= F.col("_t1"), v)) + F.min(F.when(F.col("_cum") >= F.col("_t2"), v))) / 2).alias(out)
+    )
+    retry = df.join(checked.where(~F.col("_ok")).select(*keys), keys, "left_semi")
+    return fast.unionByName(rank_median(retry, keys, value, tie, out))

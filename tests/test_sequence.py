@@ -144,6 +144,26 @@ def test_ewma_matches_recursion(spark, alpha):
             assert math.isclose(got[sid], e, rel_tol=1e-9), (alpha, sid)
 
 
+@pytest.mark.parametrize("accuracy", [1, 100_000])
+def test_exact_median_matches_sorting(spark, accuracy):
+    from quotewise.operators.sequence import exact_median
+
+    rng = random.Random(5)
+    data, sid = [], 0
+    for k, n in [("HOT", 2001), ("even", 1000), ("one", 1), ("two", 2), ("ties", 500)]:
+        for _ in range(n):
+            sid += 1
+            x = 0.0 if k == "ties" and rng.random() < 0.9 else rng.gauss(0, 1)
+            data.append((k, sid, x))
+    df = spark.createDataFrame(data, "k string, sid long, v double")
+    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "sid", "m", accuracy=accuracy).collect()}
+    for k in ["HOT", "even", "one", "two", "ties"]:
+        xs = sorted(x for kk, _, x in data if kk == k)
+        n = len(xs)
+        expected = (xs[(n - 1) // 2] + xs[n // 2]) / 2
+        assert math.isclose(got[k], expected, rel_tol=1e-12, abs_tol=1e-15), k
+
+
 def test_rank_median_even_and_odd(spark):
     data = [("a", i, float(v)) for i, v in enumerate([5, 1, 3])] + [
         ("b", 10 + i, float(v)) for i, v in enumerate([4, 1, 3, 2])
