@@ -342,21 +342,67 @@ def forward_range_min(
     """Add the minimum of ``value`` over the key's rows stamped in
     ``(ts, ts + horizon]``, null when there are none.
 
-    Rows are split into time buckets of ``horizon`` length; each bucket also
-    receives the next bucket's rows as context, which holds every row a
-    window of that length can reach, so a range window per (key, bucket) is
-    exact while no key is ever gathered whole.
+    Time is cut into buckets of ``horizon / m``, with ``m`` chosen from the
+    densest key so that a bucket holds about ``BUCKET_ROWS`` rows. For a row
+    in bucket ``b`` whose window ends in bucket ``c``, the minimum combines
+    the rest of its own bucket (a range window inside the bucket), the whole
+    buckets between ``b`` and ``c`` (a range window over one-row-per-bucket
+    minima) and the part of bucket ``c`` up to the window's end (an as-of
+    lookup of the running minimum inside ``c``). Every window and lookup
+    works on one bucket or on bucket summaries, never on a whole key.
     """
+    keys = list(keys)
     micros = F.unix_micros(F.col(ts))
-    own = F.floor(micros / F.lit(horizon_micros))
-    spread = df.withColumn("_own", own).withColumn("_t", micros).withColumn(
-        "_bucket", F.explode(F.array(own, own - 1))
+    # The densest key's rows per horizon decide how finely to cut time: one
+    # small aggregate, read on the driver as two numbers.
+    per_key = df.where(F.col(ts).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("_n"), (F.max(micros) - F.min(micros)).alias("_span")
     )
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(1, horizon_micros)
-    return (
-        spread.withColumn(out, F.min(value).over(w))
-        .where(F.col("_bucket") == F.col("_own"))
-        .drop("_own", "_t", "_bucket")
+    densest = per_key.agg(
+        F.max(F.col("_n") * F.lit(float(horizon_micros)) / F.greatest(F.col("_span"), F.lit(horizon_micros)))
+    ).first()[0]
+    m = max(1, math.ceil((densest or 0.0) / BUCKET_ROWS))
+    width = max(1, horizon_micros // m)
+    q = horizon_micros // width
+
+    rows = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
+    rows = rows.withColumn("_own", F.min(value).over(in_bucket.rangeBetween(1, horizon_micros)))
+    rows = rows.withColumn(
+        "_c", F.floor((F.col("_t") + F.lit(horizon_micros)) / F.lit(width))
+    ).withColumn("_end", F.timestamp_micros(F.col("_t") + F.lit(horizon_micros)))
+
+    # Whole buckets strictly between b and c: b+1 .. b+q-1 when c = b+q, else b+1 .. b+q.
+    summary = rows.groupBy(*keys, "_b").agg(F.min(value).alias("_bm"))
+    over_b = Window.partitionBy(*keys).orderBy("_b")
+    short = F.min("_bm").over(over_b.rangeBetween(1, q - 1)) if q > 1 else F.lit(None).cast("double")
+    summary = summary.select(
+        *keys,
+        "_b",
+        short.alias("_mid_short"),
+        F.min("_bm").over(over_b.rangeBetween(1, q)).alias("_mid_long"),
+    )
+    rows = rows.join(summary, [*keys, "_b"], "left")
+    rows = rows.withColumn(
+        "_mid", F.when(F.col("_c") == F.col("_b") + F.lit(q), F.col("_mid_short")).otherwise(F.col("_mid_long"))
+    )
+
+    # The part of bucket c up to the window's end: the running minimum of c
+    # at the newest row not later than the end.
+    running = df.select(*keys, F.col(ts).alias("_rt"), F.col(value).alias("_v")).withColumn(
+        "_c", F.floor(F.unix_micros("_rt") / F.lit(width))
+    )
+    in_c = Window.partitionBy(*keys, "_c").orderBy("_rt", "_v")
+    running = running.withColumn(
+        "_run", F.min("_v").over(in_c.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("_rid", F.row_number().over(in_c))
+    probes = rows.where(F.col("_c") > F.col("_b")).select(*keys, "_c", "_t", "_end").distinct()
+    tail = asof_join(probes, running, [*keys, "_c"], "_end", "_rt", "_rid", ["_run"], prefix="tail")
+    tail = tail.select(*keys, "_c", "_t", F.col("tail_run").alias("_tail"))
+    rows = rows.join(tail, [*keys, "_c", "_t"], "left")
+    result = F.least(F.col("_own"), F.col("_mid"), F.col("_tail"))
+    return rows.withColumn(out, result).drop(
+        "_t", "_b", "_own", "_c", "_end", "_mid_short", "_mid_long", "_mid", "_tail"
     )
 
 

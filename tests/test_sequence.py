@@ -201,9 +201,12 @@ def test_asof_join_matches_brute_force(spark, monkeypatch, bucket_micros, rows_p
         assert got[pid] == ((best[3], best[2]) if best else (None, None)), pid
 
 
-def test_with_following_and_forward_range_min(spark):
+@pytest.mark.parametrize("rows_per_bucket", [None, 3])
+def test_with_following_and_forward_range_min(spark, monkeypatch, rows_per_bucket):
     from quotewise.operators.sequence import forward_range_min, with_following
 
+    if rows_per_bucket is not None:
+        monkeypatch.setattr(sequence, "BUCKET_ROWS", rows_per_bucket)
     rows = _rows(60)
     df = spark.createDataFrame(rows, "k string, sid long, ts timestamp, v double")
     seq = number_rows(df, ["k"], [F.col("ts"), F.col("sid")], F.lit(0))
