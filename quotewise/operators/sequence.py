@@ -153,6 +153,43 @@ def with_following(
     return out.drop(reversed_seq)
 
 
+def previous_in_time(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tie: str,
+    columns: Sequence[str],
+    prefix: str = "prev_",
+    distinct_on: str | None = None,
+) -> DataFrame:
+    """Add the previous row's value of each column in ``(ts, tie)`` order per
+    key (null on a key's first row), without numbering the rows.
+
+    Rows are split into per-key time buckets (:func:`key_time_grid`); inside
+    a bucket the previous row comes from a window; a bucket's first row takes
+    the last row of the key's previous non-empty bucket, from a table with
+    one row per bucket. One shuffle of the rows, on (key, bucket), serves
+    the optional copy removal (``distinct_on``), the window and the tails.
+    Key columns must be non-null.
+    """
+    keys = list(keys)
+    b = with_time_bucket(df, key_time_grid(df, keys, ts), keys, ts, "_bucket").repartition(*keys, "_bucket")
+    if distinct_on is not None:
+        b = b.dropDuplicates([*keys, "_bucket", distinct_on])
+    w = Window.partitionBy(*keys, "_bucket").orderBy(ts, tie)
+    b = b.withColumn("_first", F.row_number().over(w) == 1)
+    for c in columns:
+        b = b.withColumn("_lag_" + c, F.lag(c).over(w))
+    order = F.struct(F.col(ts).alias("_ts"), F.col(tie).alias("_tie"))
+    tails = b.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*columns), order).alias("_tail"))
+    before = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = tails.select(*keys, "_bucket", F.lag("_tail").over(before).alias("_carry"))
+    out = b.join(carry, [*keys, "_bucket"], "inner")
+    for c in columns:
+        out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col("_lag_" + c)))
+    return out.drop("_bucket", "_first", "_carry", *["_lag_" + c for c in columns])
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],

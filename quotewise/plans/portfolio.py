@@ -91,7 +91,9 @@ def holdings_latest_quote(markets: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def _share(price: Column, total: Column) -> Column:
-    return F.try_divide(price, F.when(total != 0, total))
+    """``price / total``; null for a zero or null total. The total appears
+    once, so a scalar subquery behind it is evaluated once."""
+    return F.try_divide(price, total)
 
 
 def portfolio_allocation(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -20,13 +20,14 @@ from quotewise.functions.timeutil import hour_minute_label
 from quotewise.sources import schemas
 
 # Accepted feed time text: date, 'T', time, an optional fraction of 1 to 6
-# digits, and no zone.
-UPDATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+# digits, and no zone. Patterns end in \z, not $, which would also accept a
+# trailing line break.
+UPDATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 # Parse format for the accepted text once a UTC zone marker is appended.
 FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # A cursor that announces another page: one or more ASCII digits.
-NEXT_CURSOR_PATTERN = r"^[0-9]+$"
+NEXT_CURSOR_PATTERN = r"^[0-9]+\z"
 
 
 @dataclass(frozen=True)

@@ -218,3 +218,22 @@ def test_with_following_and_forward_range_min(spark, monkeypatch, rows_per_bucke
             assert nxt[sid] == (seq_rows[i + 1][2] if i + 1 < len(seq_rows) else None)
             ahead = [v for (_, t2, v) in seq_rows if t < t2 <= t + dt.timedelta(hours=6)]
             assert fmin[sid] == (min(ahead) if ahead else None)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [None, 4])
+def test_previous_in_time_with_copies(spark, monkeypatch, rows_per_bucket):
+    from quotewise.operators.sequence import previous_in_time
+
+    if rows_per_bucket is not None:
+        monkeypatch.setattr(sequence, "BUCKET_ROWS", rows_per_bucket)
+    rows = _rows(80)
+    # A few values are missing: the previous row's null must stay null.
+    rows = [(k, sid, t, None if sid % 17 == 0 else v) for k, sid, t, v in rows]
+    copies = rows + rows[::5]
+    df = spark.createDataFrame(copies, "k string, sid long, ts timestamp, v double")
+    out = previous_in_time(df, ["k"], "ts", "sid", ["v"], distinct_on="sid")
+    got = {r.sid: r.prev_v for r in out.collect()}
+    assert len(got) == len(rows) == out.count()
+    for seq_rows in _expected_order(rows).values():
+        for i, (sid, _, _) in enumerate(seq_rows):
+            assert got[sid] == (seq_rows[i - 1][2] if i else None)
