@@ -83,3 +83,18 @@ def drop_exceeds(price: Column | str, change: Column | str, ratio: float) -> Col
 def in_watchlist(df: DataFrame, ids: list[str], column: str = "asset_id") -> DataFrame:
     """Exact membership in a literal list of ids."""
     return df.where(F.col(column).isin(list(ids)))
+
+
+def for_pair(markets: DataFrame, exchange_id: str, asset_id: str) -> DataFrame:
+    """Market rows of one pair: exact, case-sensitive equality on both keys."""
+    return markets.where((F.col("exchange_id") == F.lit(exchange_id)) & (F.col("base_asset") == F.lit(asset_id)))
+
+
+def with_prior_price(df: DataFrame, horizon: str) -> DataFrame:
+    """Add ``price_<horizon>_ago`` = price minus ``change_<horizon>``."""
+    return df.withColumn(f"price_{horizon}_ago", prior_price("price", f"change_{horizon}"))
+
+
+def project_quotes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep the result columns, in order, dropping helper columns."""
+    return df.select(*columns)

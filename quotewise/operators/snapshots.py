@@ -101,3 +101,37 @@ def scalar(df: DataFrame) -> Column:
     """The single value of a one-row, one-column aggregate as a scalar
     subquery: Spark runs it once and inlines the value, with no join."""
     return df.scalar()
+
+
+def snapshot_count(df: DataFrame) -> DataFrame:
+    """Global row count as a one-row DataFrame (``n``)."""
+    return df.agg(F.count("*").alias("n"))
+
+
+def union_snapshots(frames: Sequence[DataFrame], schema) -> DataFrame:
+    """UNION ALL of snapshot slices matched by column name onto a typed
+    empty frame, duplicates kept; columns a slice lacks become null."""
+    out = frames[0].sparkSession.createDataFrame([], schema) if frames else None
+    for f in frames:
+        out = out.unionByName(f.select(*[c for c in schema.fieldNames() if c in f.columns]), allowMissingColumns=True)
+    return out
+
+
+def latest_per_asset(assets: DataFrame) -> DataFrame:
+    """Newest rows of every asset, tied rows kept, copies once.
+
+    Copies of a snapshot share its asset, so deduplicating on
+    ``(asset_id, snapshot_id)`` reuses the window's partitioning on
+    ``asset_id`` instead of shuffling again.
+    """
+    return newest_rows(assets, ["asset_id"]).dropDuplicates(["asset_id", "snapshot_id"])
+
+
+def latest_per_pair(markets: DataFrame) -> DataFrame:
+    """Exactly one newest row per pair ``(exchange_id, base_asset)``: greatest
+    ``updated_at``, then the smallest ``symbol``, then the largest
+    ``snapshot_id``. Rows with a null key or time are left out."""
+    rows = markets.where(
+        F.col("updated_at").isNotNull() & F.col("exchange_id").isNotNull() & F.col("base_asset").isNotNull()
+    )
+    return newest_row(rows, ["exchange_id", "base_asset"], newest_quote_order())

@@ -27,10 +27,11 @@ from quotewise.sources.pages import (
     MARKET_FEED,
     FeedKind,
     decode_pages,
-    explode_records,
+    explode_asset_pages,
+    explode_market_pages,
+    normalize_assets,
+    normalize_markets,
     page_records,
-    run_label,
-    typed_records,
     valid_created_at,
     valid_updated_at,
 )
@@ -81,13 +82,14 @@ def load_crawls(pages: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]
     """
     verdicts = crawl_verdicts(pages, kind)
     loadable = verdicts.where(F.col("reason").isNull()).select("run_id")
-    counted = decode_pages(counted_fetches(pages), kind).join(loadable, "run_id", "left_semi")
-    rows = typed_records(explode_records(counted, kind), kind)
+    counted = counted_fetches(pages).join(loadable, "run_id", "left_semi")
+    if kind is MARKET_FEED:
+        rows = normalize_markets(explode_market_pages(counted), "run_ts")
+    else:
+        rows = normalize_assets(explode_asset_pages(counted))
     rows = rows.withColumn("position", F.col("position").cast("int")).withColumn(
         "snapshot_id", F.xxhash64("run_id", "start", "position")
     )
-    if kind is MARKET_FEED:
-        rows = rows.withColumn("hour_minute", run_label(F.col("run_ts")))
     fields = list(kind.record.fieldNames())
     extra = ["hour_minute"] if kind is MARKET_FEED else []
     rows = rows.select("run_id", "start", "position", "snapshot_id", *fields, *extra)

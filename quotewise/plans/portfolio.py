@@ -30,6 +30,7 @@ from quotewise.functions.timeutil import (
 )
 from quotewise.operators.snapshots import (
     distinct_snapshots,
+    latest_per_pair,
     newest_quote_order,
     newest_row,
     top_k,
@@ -61,18 +62,9 @@ def markets_of_held_pairs(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     return markets.join(pairs, PAIR, "left_semi")
 
 
-def pair_quotes(markets: DataFrame) -> DataFrame:
-    """The single newest row of every pair: greatest ``updated_at``, then the
-    smallest ``symbol``, then the largest ``snapshot_id``."""
-    rows = markets.where(
-        F.col("updated_at").isNotNull() & F.col("exchange_id").isNotNull() & F.col("base_asset").isNotNull()
-    )
-    return newest_row(rows, PAIR, newest_quote_order())
-
-
 def quoted_holdings(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     """Every holding with its pair's newest quote; unmatched holdings drop out."""
-    quotes = pair_quotes(markets_of_held_pairs(markets, holdings))
+    quotes = latest_per_pair(markets_of_held_pairs(markets, holdings))
     return held_pairs(holdings).join(quotes, PAIR, "inner")
 
 
@@ -96,16 +88,52 @@ def _share(price: Column, total: Column) -> Column:
     return F.try_divide(price, total)
 
 
+def share_of_total(df: DataFrame, value: str, out: str = "share") -> DataFrame:
+    """Each row's fraction of the column total, as a pie chart draws it.
+
+    The total is a one-row aggregate used as a scalar subquery: computed
+    once and inlined, with no join and no unpartitioned window.
+    """
+    total = df.agg(F.sum(value)).scalar()
+    return df.withColumn(out, _share(F.col(value), total))
+
+
+def sum_price_by_run(matches: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``sum_price`` per run label (and ``by`` columns) over pre-aggregated
+    pair sums weighted by the number of holdings naming the pair."""
+    return matches.groupBy(*(by or []), "hour_minute").agg(
+        F.sum(F.col("pair_sum") * F.col("n_held")).alias("sum_price")
+    )
+
+
+def order_by_run(df: DataFrame) -> DataFrame:
+    """Full ascending sort on the zero-padded run label."""
+    return df.orderBy("hour_minute")
+
+
+def top_mover(quotes: DataFrame, direction: str) -> DataFrame:
+    """The quoted holding with the greatest positive (``gainer``) or the
+    smallest negative (``loser``) ``change_24h``; null and NaN never win,
+    ties go to the smallest ``holding_id``. At most one row."""
+    change = F.col("change_24h")
+    gainer = direction == "gainer"
+    moved = quotes.where(is_number(change) & ((change > 0) if gainer else (change < 0)))
+    return top_k(moved, [change.desc() if gainer else change.asc(), F.col("holding_id").asc()], 1)
+
+
+def series_for_winner(markets: DataFrame, winner: DataFrame) -> DataFrame:
+    """Market rows of the winning pair, by a semi join to the (at most
+    one-row, so broadcast) winner."""
+    return markets.join(F.broadcast(winner.select(*PAIR)), PAIR, "left_semi")
+
+
 def portfolio_allocation(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One slice per quoted holding, sized by its pair's newest price since
     ``as_of``, with its share of the whole portfolio."""
     slices = quoted_holdings(since_day_start(markets, as_of), holdings).select(
         "holding_id", F.concat_ws(" ", "exchange_id", "base_asset").alias("label"), "price"
     )
-    # The total is a one-row aggregate: a scalar subquery, computed once and
-    # inlined as a literal, so no join or unpartitioned window is needed.
-    total = slices.agg(F.sum("price")).scalar()
-    return slices.withColumn("share", _share(F.col("price"), total))
+    return share_of_total(slices, "price")
 
 
 def portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -115,27 +143,14 @@ def portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_of=DEFAUL
     )
     per_pair = day.groupBy(*PAIR, "hour_minute").agg(F.sum(usable("price")).alias("pair_sum"))
     weighted = per_pair.join(held_pair_counts(holdings), PAIR, "inner")
-    return (
-        weighted.groupBy("hour_minute")
-        .agg(F.sum(F.col("pair_sum") * F.col("n_held")).alias("sum_price"))
-        .orderBy("hour_minute")
-    )
+    return order_by_run(sum_price_by_run(weighted))
 
 
 def _mover_series(markets: DataFrame, holdings: DataFrame, as_of, gainer: bool) -> DataFrame:
     day = since_day_start(markets, as_of)
-    quoted = quoted_holdings(day, holdings)
-    change = F.col("change_24h")
-    moved = quoted.where(is_number(change) & ((change > 0) if gainer else (change < 0)))
-    winner = top_k(
-        moved.select("holding_id", *PAIR, "change_24h"),
-        [change.desc() if gainer else change.asc(), F.col("holding_id").asc()],
-        1,
-    ).select(*PAIR)
-    # The winner is at most one row, so broadcasting it is bounded.
-    series = distinct_snapshots(
-        day.join(F.broadcast(winner), PAIR, "left_semi"), [*PAIR, "updated_at", "price", "hour_minute"]
-    )
+    quoted = quoted_holdings(day, holdings).select("holding_id", *PAIR, "change_24h")
+    winner = top_mover(quoted, "gainer" if gainer else "loser")
+    series = distinct_snapshots(series_for_winner(day, winner), [*PAIR, "updated_at", "price", "hour_minute"])
     return series.select(
         "snapshot_id",
         "exchange_id",
@@ -224,9 +239,7 @@ def customer_portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_
     )
     per_pair = day.groupBy(*PAIR, "hour_minute").agg(F.sum(usable("price")).alias("pair_sum"))
     weighted = per_pair.join(held_pair_counts(holdings, ["customer_id"]), PAIR, "inner")
-    return weighted.groupBy("customer_id", "hour_minute").agg(
-        F.sum(F.col("pair_sum") * F.col("n_held")).alias("sum_price")
-    )
+    return sum_price_by_run(weighted, ["customer_id"])
 
 
 def customer_top_movers(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

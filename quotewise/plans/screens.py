@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from quotewise.functions.predicates import (
     decliners,
     drop_exceeds,
+    in_watchlist,
     is_number,
     price_above,
-    prior_price,
+    project_quotes,
     since_day_start,
     usable,
+    with_prior_price,
 )
 from quotewise.functions.timeutil import utc_second
 from quotewise.operators.snapshots import (
     distinct_snapshots,
+    latest_per_asset,
     newest_row,
     newest_rows,
     ranked_top_k,
@@ -36,16 +39,6 @@ from quotewise.sources.tables import read_assets, read_holdings
 DEFAULT_AS_OF = dt.date(2024, 1, 30)
 
 
-def latest_per_asset(assets: DataFrame) -> DataFrame:
-    """Newest rows of every asset, tied rows kept, copies once.
-
-    Copies of a snapshot share its asset, so deduplicating on
-    ``(asset_id, snapshot_id)`` reuses the window's partitioning on
-    ``asset_id`` instead of shuffling again.
-    """
-    return newest_rows(assets, ["asset_id"]).dropDuplicates(["asset_id", "snapshot_id"])
-
-
 def assets_above_price(assets: DataFrame, as_of=DEFAULT_AS_OF, amount: float = 50000.0) -> DataFrame:
     """Newest snapshots of each asset since ``as_of`` priced strictly above ``amount``."""
     latest = newest_rows(since_day_start(assets, as_of), ["asset_id"])
@@ -57,14 +50,10 @@ def assets_above_price(assets: DataFrame, as_of=DEFAULT_AS_OF, amount: float = 5
 def _newest_drops(assets: DataFrame, as_of, ratio: float, horizon: str) -> DataFrame:
     change = f"change_{horizon}"
     latest = newest_rows(since_day_start(assets, as_of), ["asset_id"])
-    dropped = latest.where(drop_exceeds("price", change, ratio))
-    return dropped.dropDuplicates(["asset_id", "snapshot_id"]).select(
-        "snapshot_id",
-        "asset_id",
-        change,
-        "price",
-        "updated_at",
-        prior_price("price", change).alias(f"price_{horizon}_ago"),
+    dropped = latest.where(drop_exceeds("price", change, ratio)).dropDuplicates(["asset_id", "snapshot_id"])
+    return project_quotes(
+        with_prior_price(dropped, horizon),
+        ["snapshot_id", "asset_id", change, "price", "updated_at", f"price_{horizon}_ago"],
     )
 
 
@@ -111,6 +100,17 @@ def widest_price_range(assets: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return top_k(ranges.select("asset_id", "diff_price"), order, 1)
 
 
+def at_anchor_second(df: DataFrame, anchor: DataFrame) -> DataFrame:
+    """Rows stamped in the same clock second (UTC) as the one-row ``anchor``,
+    with both cut times: ``updated_at_modified`` and ``control_date``.
+
+    The anchor is at most one row, so broadcasting it is bounded.
+    """
+    control = anchor.select(utc_second("updated_at").alias("control_date"))
+    cut = df.withColumn("updated_at_modified", utc_second("updated_at"))
+    return cut.join(F.broadcast(control), cut["updated_at_modified"] == control["control_date"], "inner")
+
+
 def watchlist_at_worst_decline(
     assets: DataFrame, as_of=DEFAULT_AS_OF, watchlist: Iterable[str] | DataFrame = ()
 ) -> DataFrame:
@@ -121,17 +121,14 @@ def watchlist_at_worst_decline(
     ids or a one-column DataFrame of ids (a semi join, for long lists).
     """
     day = since_day_start(assets, as_of)
-    anchor = worst_decliner_24h(assets, as_of).select(utc_second("updated_at").alias("control_date"))
-    candidates = decliners(day, "change_24h").withColumn("updated_at_modified", utc_second("updated_at"))
+    anchor = worst_decliner_24h(assets, as_of)
+    candidates = decliners(day, "change_24h")
     if isinstance(watchlist, DataFrame):
         ids = watchlist.select(F.col(watchlist.columns[0]).alias("asset_id")).distinct()
         candidates = candidates.join(ids, "asset_id", "left_semi")
     else:
-        candidates = candidates.where(F.col("asset_id").isin(list(watchlist)))
-    # The anchor is one row by construction, so broadcasting it is bounded.
-    matched = candidates.join(
-        F.broadcast(anchor), candidates["updated_at_modified"] == anchor["control_date"], "inner"
-    )
+        candidates = in_watchlist(candidates, list(watchlist))
+    matched = at_anchor_second(candidates, anchor)
     return distinct_snapshots(
         matched.select("snapshot_id", "asset_id", "change_1h", "updated_at_modified", "control_date")
     )

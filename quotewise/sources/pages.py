@@ -109,3 +109,24 @@ def typed_records(records: DataFrame, kind: FeedKind) -> DataFrame:
 def run_label(run_ts: Column) -> Column:
     """The ``HH:mm`` label of a crawl's clock in UTC, shared by all its rows."""
     return hour_minute_label(run_ts)
+
+
+def explode_asset_pages(pages: DataFrame) -> DataFrame:
+    """One row per record of every asset page body, the last page included."""
+    return explode_records(decode_pages(pages, ASSET_FEED), ASSET_FEED)
+
+
+def explode_market_pages(pages: DataFrame) -> DataFrame:
+    """One row per record of every market page body, the last page included."""
+    return explode_records(decode_pages(pages, MARKET_FEED), MARKET_FEED)
+
+
+def normalize_assets(raw: DataFrame) -> DataFrame:
+    """The asset fields of exploded records, typed, times parsed as UTC."""
+    return typed_records(raw, ASSET_FEED)
+
+
+def normalize_markets(raw: DataFrame, run_ts: Column | str = "run_ts") -> DataFrame:
+    """The market fields of exploded records, typed, plus the crawl's ``HH:mm``."""
+    ts = F.col(run_ts) if isinstance(run_ts, str) else run_ts
+    return typed_records(raw, MARKET_FEED).withColumn("hour_minute", run_label(ts))

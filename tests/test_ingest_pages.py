@@ -126,3 +126,18 @@ def test_market_rows_carry_the_crawl_label(spark):
     rows, failed = ingest.load_crawls(df, MARKET_FEED)
     (row,) = rows.collect()
     assert row.hour_minute == "09:05" and row.price == 100.0 and failed.count() == 0
+
+
+def test_inventory_helpers(spark):
+    from quotewise.functions.predicates import for_pair, with_prior_price
+    from quotewise.operators.snapshots import snapshot_count, union_snapshots
+
+    # Made-up market rows for the test.
+    rows = spark.createDataFrame(
+        [("X", "AAA", 10.0, -1.0), ("x", "AAA", 11.0, 1.0), ("X", "AAA ", 12.0, 0.0)],
+        "exchange_id string, base_asset string, price double, change_24h double",
+    )
+    assert [r.price for r in for_pair(rows, "X", "AAA").collect()] == [10.0]
+    assert with_prior_price(rows, "24h").where("price_24h_ago = 11.0").count() == 1
+    both = union_snapshots([rows, rows.drop("change_24h")], rows.schema)
+    assert snapshot_count(both).first()["n"] == 6 and both.where("change_24h IS NULL").count() == 3
