@@ -26,12 +26,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions.timeutil import MICROS_PER_DAY
+from quotewise.sources.sinks import work_root
 
 DEFAULT_CHUNK = 50_000
 # Rows a time bucket of one key should hold at most, when time is spread evenly.
 BUCKET_ROWS = 500_000
 
 
+# Per-key tables up to this many rows are broadcast; larger ones are joined
+# with a salt that spreads every key's rows over SALT partitions.
+BROADCAST_KEY_ROWS = 2_000_000
+SALT = 256
+
+
+def attach_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, without ever gathering a
+    key's rows in one task.
+
+    The table is written to the checkpoint folder and counted. Within
+    ``BROADCAST_KEY_ROWS`` rows it is broadcast, a size proven by the count;
+    beyond that each row draws a salt from a hash of its columns and the
+    table is repeated once per salt value, so the join runs on
+    (key, salt) and a hot key spreads over ``SALT`` partitions.
+    """
+    keys = list(keys)
+    work_root(table.sparkSession)
+    table = table.checkpoint()
+    if table.count() <= BROADCAST_KEY_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALT))
+    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
+    return rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def co_partitioned(small: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Give a small per-key or per-(key, bucket) table its own exchange on
+    all of ``cols`` before it is joined to the rows on those columns.
+
+    Such tables come out of a window or an aggregate partitioned by the key
+    alone, and a join could then re-shuffle the rows by the key alone to
+    match, sending a hot key's rows to one task. With its own exchange the
+    table is a separate stage: adaptive execution measures it and
+    broadcasts it when small, or else joins two shuffles, where its
+    skew-join handling splits an oversized partition of the rows.
+    """
+    return small.repartition(*cols)
+
+
 def day_bucket(ts: str = "updated_at") -> Column:
     """UTC day number of a timestamp: monotone in time, so usable as a bucket."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY))
@@ -58,7 +99,7 @@ def key_time_grid(df: DataFrame, keys: Sequence[str], ts: str, rows_per_bucket:
 
 def with_time_bucket(df: DataFrame, grid: DataFrame, keys: Sequence[str], ts: str, out: str = "_tbucket") -> DataFrame:
     """Add each row's bucket on its key's grid (0 for keys off the grid)."""
-    joined = df.join(grid, list(keys), "left")
+    joined = attach_per_key(df, grid, keys, "left")
     bucket = F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_width"))
     return joined.withColumn(out, F.coalesce(bucket, F.lit(0)).cast("long")).drop("_t0", "_width")
 
@@ -95,7 +136,7 @@ def number_rows(
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        b.join(offsets, [*keys, "_bucket"], "inner")
+        b.join(co_partitioned(offsets, [*keys, "_bucket"]), [*keys, "_bucket"], "inner")
         .withColumn(seq, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
@@ -107,7 +148,7 @@ def over_chunks(
     seq: str,
     halo: int,
     compute: Callable[[DataFrame, Window], DataFrame],
-    chunk: int = DEFAULT_CHUNK,
+    chunk: int | None = None,
 ) -> DataFrame:
     """Apply ``compute(rows, window)`` per chunk of ``chunk`` rows of a key.
 
@@ -116,6 +157,7 @@ def over_chunks(
     lag or frame reaching back at most ``halo`` rows is exact. Context copies
     are removed from the result.
     """
+    chunk = chunk or DEFAULT_CHUNK
     if halo > chunk:
         raise ValueError("halo must not exceed the chunk size")
     position = F.col(seq) - 1
@@ -184,7 +226,7 @@ def previous_in_time(
     tails = b.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*columns), order).alias("_tail"))
     before = Window.partitionBy(*keys).orderBy("_bucket")
     carry = tails.select(*keys, "_bucket", F.lag("_tail").over(before).alias("_carry"))
-    out = b.join(carry, [*keys, "_bucket"], "inner")
+    out = b.join(co_partitioned(carry, [*keys, "_bucket"]), [*keys, "_bucket"], "inner")
     for c in columns:
         out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col("_lag_" + c)))
     return out.drop("_bucket", "_first", "_carry", *["_lag_" + c for c in columns])
@@ -197,7 +239,7 @@ def running_total(
     value: str,
     out: str,
     how: str = "max",
-    chunk: int = DEFAULT_CHUNK,
+    chunk: int | None = None,
 ) -> DataFrame:
     """Add the running ``max`` or ``sum`` of ``value`` along ``seq``, current
     row included.
@@ -205,6 +247,7 @@ def running_total(
     Within a chunk it is a running window; the total of the key's earlier
     chunks is carried in from a one-row-per-chunk table.
     """
+    chunk = chunk or DEFAULT_CHUNK
     agg = {"max": F.max, "sum": F.sum}[how]
 
     def combine(local: Column, carried: Column) -> Column:
@@ -219,7 +262,7 @@ def running_total(
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, "_chunk", agg("_m").over(before).alias("_carry"))
     return (
-        c.join(carry, [*keys, "_chunk"], "inner")
+        c.join(co_partitioned(carry, [*keys, "_chunk"]), [*keys, "_chunk"], "inner")
         .withColumn(out, combine(F.col("_local"), F.col("_carry")))
         .drop("_chunk", "_local", "_carry")
     )
@@ -266,7 +309,7 @@ def ewma(df: DataFrame, keys: Sequence[str], seq: str, value: str, alpha: float,
         F.when(F.col("_chunk") == 0, F.col("_first")).otherwise(F.lag("_last").over(prev)).alias("_carry"),
     )
     return (
-        c.join(carry, [*keys, "_chunk"], "inner")
+        c.join(co_partitioned(carry, [*keys, "_chunk"]), [*keys, "_chunk"], "inner")
         .withColumn(out, F.pow(F.lit(decay), F.col("_t") + 1) * F.col("_carry") + F.col("_local"))
         .drop("_chunk", "_t", "_local", "_carry")
     )
@@ -286,7 +329,7 @@ def rank_median(df: DataFrame, keys: Sequence[str], value: str, tie: str, out: s
     """
     numbered = number_rows(df, keys, [F.col(value), F.col(tie)], value_bucket(F.col(value)), seq="_vseq")
     counts = df.groupBy(*keys).agg(F.count("*").alias("_cnt"))
-    mid = numbered.join(counts, list(keys), "inner").where(
+    mid = attach_per_key(numbered, counts, keys).where(
         (F.col("_vseq") == F.floor((F.col("_cnt") + 1) / 2)) | (F.col("_vseq") == F.ceil((F.col("_cnt") + 1) / 2))
     )
     return mid.groupBy(*keys).agg(F.avg(value).alias(out))
@@ -368,7 +411,9 @@ def asof_join(
         .withColumn("_carry", F.max("_tail").over(earlier))
         .select(*keys, "_b", "_carry")
     )
-    matched = inside.join(carry, [*keys, "_b"], "left").withColumn("_m", F.coalesce("_in", "_carry"))
+    matched = inside.join(co_partitioned(carry, [*keys, "_b"]), [*keys, "_b"], "left").withColumn(
+        "_m", F.coalesce("_in", "_carry")
+    )
     ref_cols = [prefix + c for c in take] + [prefix + row_time, prefix + tie]
     return matched.select("_probe_key.*", *[F.col("_m." + c).alias(c) for c in ref_cols])
 
@@ -419,7 +464,7 @@ def forward_range_min(
         short.alias("_mid_short"),
         F.min("_bm").over(over_b.rangeBetween(1, q)).alias("_mid_long"),
     )
-    rows = rows.join(summary, [*keys, "_b"], "left")
+    rows = rows.join(co_partitioned(summary, [*keys, "_b"]), [*keys, "_b"], "left")
     rows = rows.withColumn(
         "_mid", F.when(F.col("_c") == F.col("_b") + F.lit(q), F.col("_mid_short")).otherwise(F.col("_mid_long"))
     )
@@ -462,7 +507,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, tie: str, out:
     stats = df.groupBy(*keys).agg(
         F.count("*").alias("_n"), F.percentile_approx(value, probs, accuracy).alias("_q")
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    tagged = df.join(stats, keys, "inner")
+    tagged = attach_per_key(df, stats, keys)
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     counts = tagged.groupBy(*keys).agg(
@@ -476,9 +521,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, tie: str, out:
     good = checked.where("_ok").select(*keys, (k1 - F.col("_below")).alias("_t1"), (k2 - F.col("_below")).alias("_t2"))
     middle = tagged.where(inside).groupBy(*keys, value).agg(F.count("*").alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = middle.join(good, keys, "inner").withColumn("_cum", F.sum("_c").over(w))
+    ranked = middle.join(co_partitioned(good, keys), keys, "inner").withColumn("_cum", F.sum("_c").over(w))
     fast = ranked.groupBy(*keys).agg(
         ((F.min(F.when(F.col("_cum") >= F.col("_t1"), v)) + F.min(F.when(F.col("_cum") >= F.col("_t2"), v))) / 2).alias(out)
     )
-    retry = df.join(checked.where(~F.col("_ok")).select(*keys), keys, "left_semi")
+    retry = attach_per_key(df, checked.where(~F.col("_ok")).select(*keys), keys, "left_semi")
     return fast.unionByName(rank_median(retry, keys, value, tie, out))

@@ -237,3 +237,16 @@ def test_previous_in_time_with_copies(spark, monkeypatch, rows_per_bucket):
     for seq_rows in _expected_order(rows).values():
         for i, (sid, _, _) in enumerate(seq_rows):
             assert got[sid] == (seq_rows[i - 1][2] if i else None)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_attach_per_key_broadcast_or_salted(spark, monkeypatch, broadcast_rows, how):
+    from quotewise.operators.sequence import attach_per_key
+
+    monkeypatch.setattr(sequence, "BROADCAST_KEY_ROWS", broadcast_rows)
+    rows = spark.createDataFrame(_rows(50) + [("NOKEY", 999, T0, 1.0)], "k string, sid long, ts timestamp, v double")
+    table = spark.createDataFrame([("HOT", 1.5), ("B", 2.5), ("C", None)], "k string, w double")
+    got = sorted(attach_per_key(rows, table, ["k"], how).collect())
+    expected = sorted(rows.join(table, ["k"], how).collect())
+    assert got == expected
