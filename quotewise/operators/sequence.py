@@ -40,8 +40,8 @@ SALT = 256
 
 
 def attach_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, without ever gathering a
-    key's rows in one task.
+    """Join rows to a small table keyed by ``keys`` (a dimension, or one row
+    per key), without ever gathering a key's rows in one task.
 
     The table is written to the checkpoint folder and counted. Within
     ``BROADCAST_KEY_ROWS`` rows it is broadcast, a size proven by the count;

@@ -28,6 +28,7 @@ from quotewise.functions.timeutil import (
     utc_midnight,
     utc_minute,
 )
+from quotewise.operators.sequence import attach_per_key
 from quotewise.operators.snapshots import (
     distinct_snapshots,
     latest_per_pair,
@@ -57,9 +58,11 @@ def held_pair_counts(holdings: DataFrame, by: list[str] | None = None) -> DataFr
 
 
 def markets_of_held_pairs(markets: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Market rows whose pair some holding names."""
+    """Market rows whose pair some holding names: a semi join to the held
+    pairs, broadcast after a size check (salted beyond it), so a popular
+    pair's market rows are never gathered in one task."""
     pairs = held_pairs(holdings).select(*PAIR).distinct()
-    return markets.join(pairs, PAIR, "left_semi")
+    return attach_per_key(markets, pairs, PAIR, "left_semi")
 
 
 def quoted_holdings(markets: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -176,7 +179,8 @@ def holdings_history(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     history = distinct_snapshots(
         markets_of_held_pairs(markets, holdings), [*PAIR, "quote_asset", "price", "updated_at", "hour_minute"]
     )
-    return held_pairs(holdings).join(history, PAIR, "inner").select(
+    holders = held_pairs(holdings).select("holding_id", *PAIR)
+    return attach_per_key(history, holders, PAIR).select(
         "holding_id",
         "snapshot_id",
         "exchange_id",

@@ -26,6 +26,7 @@ from quotewise.functions.predicates import (
     with_prior_price,
 )
 from quotewise.functions.timeutil import utc_second
+from quotewise.operators.sequence import attach_per_key
 from quotewise.operators.snapshots import (
     distinct_snapshots,
     latest_per_asset,
@@ -125,7 +126,7 @@ def watchlist_at_worst_decline(
     candidates = decliners(day, "change_24h")
     if isinstance(watchlist, DataFrame):
         ids = watchlist.select(F.col(watchlist.columns[0]).alias("asset_id")).distinct()
-        candidates = candidates.join(ids, "asset_id", "left_semi")
+        candidates = attach_per_key(candidates, ids, ["asset_id"], "left_semi")
     else:
         candidates = in_watchlist(candidates, list(watchlist))
     matched = at_anchor_second(candidates, anchor)
