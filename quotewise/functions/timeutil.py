@@ -77,11 +77,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def date_start(d: Column | str) -> Column:
-    """Timestamp of a ``DateType`` column's 00:00 UTC."""
-    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * F.lit(86400))
-
-
 def hour_minute_label(ts: Column | str) -> Column:
     """Zero-padded ``HH:mm`` of a timestamp in UTC."""
     micros = F.unix_micros(_col(ts))
@@ -90,9 +85,5 @@ def hour_minute_label(ts: Column | str) -> Column:
     return F.format_string("%02d:%02d", hours.cast("int"), minutes.cast("int"))
 
 
-def micros_between(later: Column | str, earlier: Column | str) -> Column:
-    return F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
-
-
 def minus_hours(ts: Column | str, hours: float) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) - F.lit(int(hours * MICROS_PER_HOUR)))

@@ -25,7 +25,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewise.functions.timeutil import MICROS_PER_DAY
 from quotewise.sources.sinks import work_root
 
 DEFAULT_CHUNK = 50_000
@@ -73,11 +72,6 @@ def co_partitioned(small: DataFrame, cols: Sequence[str]) -> DataFrame:
     return small.repartition(*cols)
 
 
-def day_bucket(ts: str = "updated_at") -> Column:
-    """UTC day number of a timestamp: monotone in time, so usable as a bucket."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY))
-
-
 def key_time_grid(df: DataFrame, keys: Sequence[str], ts: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Per key: the start ``_t0`` and width ``_width`` (microseconds) of time
     buckets holding about ``rows_per_bucket`` rows each.

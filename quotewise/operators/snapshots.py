@@ -97,12 +97,6 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= int(k))
 
 
-def scalar(df: DataFrame) -> Column:
-    """The single value of a one-row, one-column aggregate as a scalar
-    subquery: Spark runs it once and inlines the value, with no join."""
-    return df.scalar()
-
-
 def snapshot_count(df: DataFrame) -> DataFrame:
     """Global row count as a one-row DataFrame (``n``)."""
     return df.agg(F.count("*").alias("n"))
