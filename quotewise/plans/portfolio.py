@@ -225,8 +225,12 @@ def customer_portfolio_allocation(markets: DataFrame, holdings: DataFrame, as_of
         F.concat_ws(" ", "exchange_id", "base_asset").alias("label"),
         "price",
     )
-    totals = slices.groupBy(F.col("customer_id").alias("_customer")).agg(F.sum("price").alias("_total"))
-    joined = slices.join(totals, slices["customer_id"].eqNullSafe(totals["_customer"]), "inner")
+    # Customer ids may be null (one more portfolio): join on a non-null
+    # surrogate (is-null flag, id) so the size-checked join can be used.
+    key = F.struct(F.col("customer_id").isNull().alias("n"), F.coalesce(F.col("customer_id"), F.lit(0)).alias("id"))
+    keyed = slices.withColumn("_customer", key)
+    totals = keyed.groupBy("_customer").agg(F.sum("price").alias("_total"))
+    joined = attach_per_key(keyed, totals, ["_customer"])
     return joined.select(
         "customer_id", "holding_id", "label", "price", _share(F.col("price"), F.col("_total")).alias("share")
     )
