@@ -5,11 +5,11 @@ session and a folder of stored tables and runs the job with its defaults."""
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB SQL that states what job ``name`` returns, used as a test
     oracle over the same tables registered as views under their names."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_result_sql(name: str) -> bool:
     return resources.files(__name__).joinpath("sql", f"{name}.sql").is_file()

@@ -183,7 +183,7 @@ def test_asof_join_matches_brute_force(spark, monkeypatch, bucket_micros, rows_p
         k = rng.choice(["X", "Y", "HOT", "HOT", "HOT"])
         t = T0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 6))
         refs.append((k, t, i, float(i)))
-    # Exact ties on time between reference rows, and probes on the very same instants.
+    # Exact ties on time between looked-up rows, and probes on the very same instants.
     refs.append(("HOT", refs[0][1], 1000, 1000.0))
     for j in range(200):
         k = rng.choice(["X", "Y", "HOT", "Z"])
