@@ -283,13 +283,16 @@ def portfolio_value_by_day_label(
     )
 
 
-def _carried_quotes(markets: DataFrame, holdings: DataFrame, start, step_micros: int, steps: int) -> DataFrame:
+def _carried_quotes(
+    markets: DataFrame, holdings: DataFrame, start, step_micros: int, steps: int, by: list[str] | None = None
+) -> DataFrame:
     """Price of each held pair at the end of each of ``steps`` periods.
 
     Rows are bucketed by period (bucket -1 holds everything before the first
     period). The newest row of each (pair, bucket) is chosen with a partial
     group limit, then a dense grid per pair carries the last known price
     forward. The grid has ``steps + 1`` rows per pair whatever the row count.
+    Each row carries ``n_held``, the holdings naming the pair (per ``by``).
     """
     start_micros = F.unix_micros(utc_midnight(start))
     end = F.timestamp_micros(start_micros + F.lit(step_micros * steps))
@@ -311,7 +314,7 @@ def _carried_quotes(markets: DataFrame, holdings: DataFrame, start, step_micros:
     dense = grid.join(best, [*PAIR, "bucket"], "left")
     w = Window.partitionBy(*PAIR).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = dense.withColumn("price", F.last("price", ignorenulls=True).over(w)).where(F.col("bucket") >= 0)
-    return filled.join(held_pair_counts(holdings), PAIR, "inner")
+    return filled.join(held_pair_counts(holdings, by), PAIR, "inner")
 
 
 def portfolio_value_carried_forward(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -358,6 +361,36 @@ def portfolio_daily_change(
     return daily.withColumn("change", F.col("eod_value") - F.lag("eod_value").over(w)).orderBy("quote_date")
 
 
+def customer_portfolio_daily_change(
+    markets: DataFrame, holdings: DataFrame, from_date=DEFAULT_FROM, to_date=DEFAULT_TO
+) -> DataFrame:
+    """End-of-day value of every customer's portfolio for each date in the
+    range and its change from the day before; null customer ids form one
+    more portfolio. A customer with nothing priced on a date has value 0."""
+    first, last = as_date(from_date), as_date(to_date)
+    days = (last - first).days + 1
+    priced = _carried_quotes(markets, holdings, first, MICROS_PER_DAY, days, ["customer_id"])
+    per_day = priced.groupBy("customer_id", "bucket").agg(
+        F.sum(F.col("price") * F.col("n_held")).alias("eod_value"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("n_held")).otherwise(0)).alias("priced_holdings"),
+    )
+    # One row per customer and date: customers times the date range.
+    grid = (
+        holdings.select("customer_id")
+        .distinct()
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    )
+    daily = grid.join(per_day, grid["customer_id"].eqNullSafe(per_day["customer_id"]) & (grid["bucket"] == per_day["bucket"]), "left").select(
+        grid["customer_id"],
+        F.date_add(F.lit(first), grid["bucket"]).alias("quote_date"),
+        F.coalesce(per_day["eod_value"], F.lit(0.0)).alias("eod_value"),
+        F.coalesce(per_day["priced_holdings"], F.lit(0)).cast("long").alias("priced_holdings"),
+    )
+    # A customer's dates: the window sees the date range, not the market rows.
+    w = Window.partitionBy("customer_id").orderBy("quote_date")
+    return daily.withColumn("change", F.col("eod_value") - F.lag("eod_value").over(w))
+
+
 # Jobs over a folder of stored tables, with the defaults above.
 
 
@@ -415,3 +448,7 @@ def portfolio_value_carried_forward_job(spark: SparkSession, data_dir: str) -> D
 
 def portfolio_daily_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_daily_change(*_tables(spark, data_dir))
+
+
+def customer_portfolio_daily_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_portfolio_daily_change(*_tables(spark, data_dir))
