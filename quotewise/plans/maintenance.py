@@ -40,6 +40,7 @@ def compact_snapshots(spark: SparkSession, path: str, schema: StructType | None
     holds no copies nothing is written, which makes a rerun a no-op. Returns
     the name the old version was moved to, or ``None`` if nothing changed.
     """
+    sinks.recover_table(spark, path)
     table = read_snapshot_table(spark, path, schema)
     # One aggregate answers "are there copies?" without collecting rows.
     stats = table.agg(F.count("*").alias("rows"), F.count_distinct("snapshot_id").alias("ids")).first()
@@ -86,6 +87,7 @@ def merge_into_table(
     Returns the name the previous version was kept under (see
     :func:`quotewise.sources.sinks.swap_table`), or ``None``.
     """
+    sinks.recover_table(spark, path)
     exists = sinks.path_exists(spark, path)
     current = spark.read.schema(schema).parquet(path) if exists else None
     merged = merge_current(current, batch, keys, columns)

@@ -147,6 +147,27 @@ def read_crawl_table(spark: SparkSession, target: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(target)
 
 
+def recover_table(spark: SparkSession, target: str) -> bool:
+    """Undo a swap interrupted between its two renames.
+
+    If ``target`` is missing but retired versions of it exist beside it, the
+    newest one is moved back, so a rerun continues from the last complete
+    table instead of an empty one. Returns whether a version was restored.
+    """
+    if path_exists(spark, target):
+        return False
+    fs, p = _fs(spark, target)
+    parent = p.getParent()
+    if not fs.exists(parent):
+        return False
+    prefix = p.getName() + ".replaced-"
+    retired = [st for st in fs.listStatus(parent) if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    if not retired:
+        return False
+    newest = max(retired, key=lambda st: st.getModificationTime())
+    return bool(fs.rename(newest.getPath(), p))
+
+
 # Tables this process put in place during the current run: their versions
 # are its own, so it may remove them once they are replaced again.
 _PLACED_THIS_RUN: set[str] = set()

@@ -141,3 +141,24 @@ def test_inventory_helpers(spark):
     assert with_prior_price(rows, "24h").where("price_24h_ago = 11.0").count() == 1
     both = union_snapshots([rows, rows.drop("change_24h")], rows.schema)
     assert snapshot_count(both).first()["n"] == 6 and both.where("change_24h IS NULL").count() == 3
+
+
+def test_interrupted_swap_is_recovered(spark, scratch_dir):
+    from quotewise.plans import maintenance
+
+    table = f"{scratch_dir}/current"
+    # Made-up asset rows for the test.
+    first = spark.createDataFrame(
+        [(1, "AAA", "A", 1.0, 0.0, 0.0, "recent", dt.datetime(2024, 1, 1))],
+        "snapshot_id long, asset_id string, name string, price double, change_1h double, change_24h double, "
+        "status string, updated_at timestamp",
+    )
+    maintenance.upsert_current_assets(spark, table, first)
+    # A stop between the two renames of a swap: only the retired version is left.
+    assert sinks.rename(spark, table, f"{table}.replaced-{uuid.uuid4().hex}")
+    later = first.withColumn("snapshot_id", F.lit(2).cast("long")).withColumn("asset_id", F.lit("BBB"))
+    maintenance.upsert_current_assets(spark, table, later)
+    got = sorted((r.asset_id, r.snapshot_id) for r in spark.read.parquet(table).collect())
+    # The restored version keeps AAA; without recovery only BBB would remain.
+    assert got == [("AAA", 1), ("BBB", 2)]
+    assert sinks.recover_table(spark, table) is False
