@@ -1,9 +1,10 @@
 """Table maintenance: compacting copies out of a snapshot table, and keyed
 current-state tables merged from snapshot batches.
 
-Both write a complete new version of the table first and then put it in
-place with :func:`quotewise.sources.sinks.swap_table`, so a reader never
-sees a half-written table and a rerun after a stop starts from a whole one.
+Both write complete new data first and then put it in place by renames
+(partition folders for compaction, the whole table for current state), so
+a reader never sees a half-written partition or table and a rerun after a
+stop starts from a whole one.
 """
 
 from __future__ import annotations
@@ -33,22 +34,56 @@ def read_snapshot_table(spark: SparkSession, path: str, schema: StructType | Non
     return spark.read.schema(schema or stored_assets_schema()).parquet(path)
 
 
-def compact_snapshots(spark: SparkSession, path: str, schema: StructType | None = None) -> str | None:
-    """Rewrite a date-partitioned snapshot table with one row per snapshot id.
-
-    Copies carry equal values, so any one of them is kept. When the table
-    holds no copies nothing is written, which makes a rerun a no-op. Returns
-    the name the old version was moved to, or ``None`` if nothing changed.
+def _restore_partitions(spark: SparkSession, path: str) -> None:
+    """Move back retired partitions whose replacement never arrived (a stop
+    between the two renames of a partition swap)."""
+    retired_root = f"{path.rstrip('/')}/_retired"
+    for run in sinks.list_subdirs(spark, retired_root):
+        for name in sinks.list_subdirs(spark, f"{retired_root}/{run}"):
+            live = f"{path.rstrip('/')}/{name}"
+            if not sinks.path_exists(spark, live):
+                sinks.rename(spark, f"{retired_root}/{run}/{name}", live)
+
+
+def compact_snapshots(spark: SparkSession, path: str, schema: StructType | None = None) -> list[str]:
+    """Rewrite the date partitions of a snapshot table that hold copies, with
+    one row per snapshot id; other partitions are not touched.
+
+    Dates with copies come from one grouped count (a row per date). Their
+    deduplicated rows are written to a hidden staging folder inside the
+    table, then each partition folder is swapped in by two renames; the
+    replaced folder moves to the hidden ``_retired`` folder for its owner to
+    remove. Readers see each partition whole, old or new. A rerun first
+    restores any partition a stop left missing, and finds nothing to do once
+    no copies remain. Returns the rewritten partition folders.
     """
-    sinks.recover_table(spark, path)
+    _restore_partitions(spark, path)
     table = read_snapshot_table(spark, path, schema)
-    # One aggregate answers "are there copies?" without collecting rows.
-    stats = table.agg(F.count("*").alias("rows"), F.count_distinct("snapshot_id").alias("ids")).first()
-    if stats["rows"] == stats["ids"]:
-        return None
-    new_version = f"{path.rstrip('/')}.compacting-{uuid.uuid4().hex}"
-    table.dropDuplicates(["snapshot_id"]).write.mode("overwrite").partitionBy("snapshot_date").parquet(new_version)
-    return sinks.swap_table(spark, new_version, path)
+    per_date = table.groupBy("snapshot_date").agg(
+        (F.count("*") - F.count_distinct("snapshot_id")).alias("copies")
+    )
+    # One value per date with copies: small metadata for the driver.
+    dates = [r["snapshot_date"] for r in per_date.where("copies > 0").collect()]
+    if not dates:
+        return []
+    in_dates = F.col("snapshot_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        in_dates = in_dates | F.col("snapshot_date").isNull()
+    run = uuid.uuid4().hex
+    staged = f"{path.rstrip('/')}/_compacting/{run}"
+    table.where(in_dates).distinct().write.mode("overwrite").partitionBy("snapshot_date").parquet(staged)
+    replaced = []
+    for name in sorted(sinks.list_subdirs(spark, staged)):
+        live = f"{path.rstrip('/')}/{name}"
+        retired = f"{path.rstrip('/')}/_retired/{run}/{name}"
+        if sinks.path_exists(spark, live) and not sinks.rename(spark, live, retired):
+            raise RuntimeError(f"could not move {live} aside")
+        if not sinks.rename(spark, f"{staged}/{name}", live):
+            sinks.rename(spark, retired, live)
+            raise RuntimeError(f"could not move the compacted {name} into place")
+        replaced.append(name)
+    sinks.remove_own(spark, staged)
+    return replaced
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

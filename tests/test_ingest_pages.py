@@ -162,3 +162,25 @@ def test_interrupted_swap_is_recovered(spark, scratch_dir):
     # The restored version keeps AAA; without recovery only BBB would remain.
     assert got == [("AAA", 1), ("BBB", 2)]
     assert sinks.recover_table(spark, table) is False
+
+
+def test_compaction_touches_only_partitions_with_copies(spark, scratch_dir):
+    from quotewise.plans import maintenance
+    from quotewise.sources import schemas as sch
+
+    # Made-up snapshots for the test: copies only on 2024-01-02.
+    def snap(sid, day):
+        ts = dt.datetime(2024, 1, day, 12)
+        return (sid, "AAA", "A", 1.0, 1.0, 0.0, 0.0, 0.0, "recent", ts, ts)
+
+    rows = [snap(1, 1), snap(2, 2), snap(2, 2), snap(3, 2), snap(4, 3)]
+    path = f"{scratch_dir}/assets"
+    sinks.append_snapshots(spark.createDataFrame(rows, sch.ASSETS), path)
+    assert maintenance.compact_snapshots(spark, path) == ["snapshot_date=2024-01-02"]
+    table = maintenance.read_snapshot_table(spark, path)
+    assert sorted(r.snapshot_id for r in table.collect()) == [1, 2, 3, 4]
+    assert maintenance.compact_snapshots(spark, path) == []
+    # A stop between the two renames of a partition swap leaves it retired only.
+    assert sinks.rename(spark, f"{path}/snapshot_date=2024-01-03", f"{path}/_retired/x/snapshot_date=2024-01-03")
+    assert maintenance.compact_snapshots(spark, path) == []
+    assert sorted(r.snapshot_id for r in maintenance.read_snapshot_table(spark, path).collect()) == [1, 2, 3, 4]
