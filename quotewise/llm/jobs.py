@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm import decontaminate, lines, minhash, packing, privacy, quality, tokenfiles, toxicity, vectors
+from quotewise.llm import decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.tables import table
 from quotewise.sources.sinks import fresh_path
 
@@ -22,9 +22,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that were labelled as good text."""
-    return documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of the documents that were labelled as good text."""
+    return labels.where("quality = 1").select("doc_id")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
-    judged = quality.judge(documents, trusted_documents(documents, table(spark, data_dir, "labels")))
+    judged = quality.judge(documents, trusted_ids(table(spark, data_dir, "labels")))
     return judged.select("doc_id", "lang", "perplexity", F.col("most").alias("max_perplexity"), "accepted")
 
 
@@ -91,3 +91,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "tokens")
     tokenfiles.write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file())
     return tokenfiles.read_token_files(spark.read.schema(tokenfiles.FILE_SCHEMA).parquet(path))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeats.drop_repeated_strings(table(spark, data_dir, "documents")).drop("kept")

@@ -34,7 +34,9 @@ def _chunk_ends(data: np.ndarray, offsets: np.ndarray, mean_lines: int, long_wor
     words = np.diff(word)
     # A last line has no line feed; it is hashed without, so that it equals others.
     lines = SpanHash(data).of(start, end - (data[end - 1] == 10)) if len(start) else np.zeros(0, np.uint64)
-    rolled = mix(lines * np.uint64(3) + np.concatenate([np.zeros(1, np.uint64), lines[:-1]])[: len(lines)])
+    previous = np.concatenate([np.zeros(1, np.uint64), lines[:-1]])[: len(lines)]
+    previous[np.diff(text, prepend=-1) != 0] = 0  # the rule sees nothing outside the text
+    rolled = mix(lines * np.uint64(3) + previous)
     last = rolled % np.uint64(mean_lines) == 0
     alone = words >= long_words
     last |= alone

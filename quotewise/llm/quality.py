@@ -170,21 +170,23 @@ def judge(documents: DataFrame, trusted: DataFrame, quantile: float = 0.999, sla
     """The documents with ``perplexity``, ``most`` (the limit of their
     language) and ``accepted``.
 
-    ``trusted`` holds the documents to learn from (``text``, ``lang``), all of
+    ``trusted`` holds the ``doc_id`` of the documents to learn from, all of
     which are read. The limit is ``slack`` times the ``quantile`` of the
     perplexities of a language's trusted documents; a language without any,
     or a null one, takes the quantile over all of them. Null and empty texts
     have no perplexity and are accepted; so is everything when nothing is
     trusted. Columns named like the new ones are replaced.
     """
-    table = train(trusted)
-    known = stored(perplexity(trusted.select("lang", "text"), table).select("lang", "perplexity"), "trusted")
+    table = train(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    scores = perplexity(documents.select("doc_id", "lang", "text"), table).select("doc_id", "lang", "perplexity")
+    known = stored(scores, "scores").join(trusted, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("own")
-    by_language = known.where("lang is not null").groupBy("lang").agg(limit)
+    # One row per language, of which the world has some 8,000.
+    by_language = F.broadcast(known.where("lang is not null").groupBy("lang").agg(limit).withColumnRenamed("lang", "_lang"))
     overall = known.agg(limit).first()["own"]
     scored = perplexity(documents.drop("most", "accepted"), table)
     return (
-        scored.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"), "left")
+        scored.join(by_language, F.col("lang") == F.col("_lang"), "left")
         .withColumn("most", F.coalesce("own", F.lit(overall).cast("double")))
         .drop("_lang", "own")
         .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)))

@@ -17,7 +17,7 @@ import numpy as np
 from quotewise.llm.textarrays import SpanHash
 
 #: Chunks a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 _JOINED_BYTES = 1 << 16
 #: Bytes of text encoded at a time: longer slices repeat more of their chunks.
 TOKEN_SLICE = 1 << 22
