@@ -25,7 +25,7 @@ def undirected_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component)``: component is the smallest node name reachable
     from the node, itself included. Nodes are the endpoints of ``edges``."""
     spark = edges.sparkSession
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         .distinct()
     )
     labels = nodes.withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("component").alias("offer")
         )
@@ -51,7 +51,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         if updated.where(F.col("component") != F.col("before")).isEmpty():
             return updated.select("node", "component")
         labels = updated.select("node", "component")
-    raise RuntimeError("connected components did not converge")
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

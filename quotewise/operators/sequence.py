@@ -262,15 +262,16 @@ def running_total(
     )
 
 
-def ewma_chunk_size(alpha: float) -> int:
-    """Rows per chunk for :func:`ewma`: ``(1 - alpha) ** -chunk`` stays below
-    1e200, so in-chunk sums cannot overflow, while ``(1 - alpha) ** chunk``
-    is below 1e-200, so a chunk's start weighs nothing on the next chunk."""
+def ewma_chunk_size(alpha: float, most: int = 1_000_000) -> int:
+    """Rows per chunk for :func:`ewma`: at most ``most``, and few enough that
+    ``(1 - alpha) ** -chunk`` stays below 1e200, so in-chunk sums cannot overflow."""
     decay = 1.0 - alpha
-    return max(1, min(1_000_000, int(200 / -math.log10(decay))))
+    return max(1, min(most, int(200 / -math.log10(decay))))
 
 
-def ewma(df: DataFrame, keys: Sequence[str], seq: str, value: str, alpha: float, out: str) -> DataFrame:
+def ewma(
+    df: DataFrame, keys: Sequence[str], seq: str, value: str, alpha: float, out: str, most_rows: int = 1_000_000
+) -> DataFrame:
     """Add the exponentially weighted moving average of ``value`` along ``seq``.
 
     The first row's average is its value; each later one is
@@ -278,29 +279,30 @@ def ewma(df: DataFrame, keys: Sequence[str], seq: str, value: str, alpha: float,
     ``ewma_j = w^(t_j + 1) * E + sum_i alpha * w^(t_j - t_i) * value_i`` over a
     chunk (``w = 1 - alpha``, ``t`` the position in the chunk, ``E`` the average
     before the chunk), the sum is a running window sum. ``E`` is the first
-    value for a key's first chunk; for a later chunk it is the previous
-    chunk's last in-chunk sum, since that chunk is full and the older part
-    is scaled by at most 1e-200.
+    value for a key's first chunk; from chunk to chunk it is carried on as
+    ``w^chunk * E`` plus the chunk's last in-chunk sum. ``most_rows`` bounds a chunk.
     """
     if not 0 < alpha <= 1:
         raise ValueError("alpha must lie in (0, 1]")
     if alpha == 1:
         return df.withColumn(out, F.col(value).cast("double"))
     decay = 1.0 - alpha
-    chunk = ewma_chunk_size(alpha)
+    chunk = ewma_chunk_size(alpha, most_rows)
     position = F.col(seq) - 1
     c = df.withColumn("_chunk", F.floor(position / F.lit(chunk))).withColumn("_t", F.pmod(position, F.lit(chunk)))
     w = Window.partitionBy(*keys, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scaled = F.lit(alpha) * F.col(value) * F.pow(F.lit(decay), -F.col("_t"))
     c = c.withColumn("_local", F.pow(F.lit(decay), F.col("_t")) * F.sum(scaled).over(w))
     tails = c.groupBy(*keys, "_chunk").agg(
-        F.max_by("_local", "_t").alias("_last"), F.min_by(value, "_t").alias("_first")
+        F.max_by("_local", "_t").alias("_last"), F.min_by(value, "_t").cast("double").alias("_first")
     )
-    prev = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = tails.select(
-        *keys,
-        "_chunk",
-        F.when(F.col("_chunk") == 0, F.col("_first")).otherwise(F.lag("_last").over(prev)).alias("_carry"),
+    # One number per earlier chunk of the key: a short list even for a hot key.
+    ordered = Window.partitionBy(*keys).orderBy("_chunk")
+    earlier = F.collect_list("_last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.first("_first").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = decay**chunk
+    carry = tails.select(*keys, "_chunk", earlier.alias("_earlier"), start.alias("_start")).select(
+        *keys, "_chunk", F.aggregate("_earlier", F.col("_start"), lambda e, last: last + F.lit(whole) * e).alias("_carry")
     )
     return (
         c.join(co_partitioned(carry, [*keys, "_chunk"]), [*keys, "_chunk"], "inner")

@@ -192,6 +192,11 @@ def holdings_history(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
+def _loose(key: str) -> Column:
+    """A key in upper case, without white space of any kind around it."""
+    return F.upper(F.regexp_replace(key, r"^\s+|\s+$", ""))
+
+
 def holdings_unmatched(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     """Holdings that no market row matches, with the likely reason.
 
@@ -200,9 +205,9 @@ def holdings_unmatched(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     exact = markets.select(*PAIR).where(F.col("exchange_id").isNotNull() & F.col("base_asset").isNotNull()).distinct()
     loose = exact.select(
-        F.upper(F.trim("exchange_id")).alias("_ex"), F.upper(F.trim("base_asset")).alias("_base")
+        _loose("exchange_id").alias("_ex"), _loose("base_asset").alias("_base")
     ).distinct()
-    h = holdings.withColumn("_ex", F.upper(F.trim("exchange_id"))).withColumn("_base", F.upper(F.trim("asset_id")))
+    h = holdings.withColumn("_ex", _loose("exchange_id")).withColumn("_base", _loose("asset_id"))
     keyed = h.where(F.col("exchange_id").isNotNull() & F.col("asset_id").isNotNull())
     unmatched = keyed.join(
         exact.withColumnRenamed("base_asset", "asset_id"), ["exchange_id", "asset_id"], "left_anti"

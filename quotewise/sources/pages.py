@@ -58,8 +58,10 @@ def valid_created_at(text: Column) -> Column:
 
 
 def decode_pages(pages: DataFrame, kind: FeedKind) -> DataFrame:
-    """Each fetch with its decoded body as ``page`` (record array may be null)."""
-    return pages.withColumn("page", F.from_json("body", kind.body))
+    """Each fetch with its decoded body as ``page`` (record array may be null).
+    A body must be one JSON object: single quotes and trailing text make it none."""
+    whole = F.when(F.col("body").rlike(r"\}\s*$"), F.col("body"))
+    return pages.withColumn("page", F.from_json(whole, kind.body, {"allowSingleQuotes": "false"}))
 
 
 def explode_records(decoded: DataFrame, kind: FeedKind) -> DataFrame:
