@@ -32,13 +32,26 @@ def usable(c: Column | str) -> Column:
     return F.when(is_number(x), x)
 
 
+def in_date_folders(df: DataFrame, first: dt.date, last: dt.date | None = None, ts: str = "updated_at") -> DataFrame:
+    """Read only the date folders that can hold the days ``first`` to ``last``.
+
+    Tables stored with :func:`quotewise.sources.sinks.append_snapshots` have the
+    partition column ``snapshot_date``, the UTC date of ``updated_at``; other
+    tables pass through.
+    """
+    if ts != "updated_at" or "snapshot_date" not in df.columns:
+        return df
+    day = F.col("snapshot_date")
+    return df.where(day >= F.lit(first) if last is None else day.between(F.lit(first), F.lit(last)))
+
+
 def since_day_start(df: DataFrame, as_of: dt.date | str, ts: str = "updated_at") -> DataFrame:
     """Rows stamped at or after ``as_of`` 00:00 UTC, later days included.
 
     Written as a range comparison on the raw column, so Parquet receives it
     as a pushed filter; null times fail the comparison and drop out.
     """
-    return df.where(F.col(ts) >= utc_midnight(as_date(as_of)))
+    return in_date_folders(df, as_date(as_of), ts=ts).where(F.col(ts) >= utc_midnight(as_date(as_of)))
 
 
 def between_days(
@@ -46,7 +59,8 @@ def between_days(
 ) -> DataFrame:
     """Rows whose UTC date lies in ``[from_date, to_date]``, as a pushed range."""
     end = as_date(to_date) + dt.timedelta(days=1)
-    return df.where((F.col(ts) >= utc_midnight(as_date(from_date))) & (F.col(ts) < utc_midnight(end)))
+    days = in_date_folders(df, as_date(from_date), as_date(to_date), ts)
+    return days.where((F.col(ts) >= utc_midnight(as_date(from_date))) & (F.col(ts) < utc_midnight(end)))
 
 
 def decliners(df: DataFrame, change: str) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.functions.timeutil import MICROS_PER_DAY
 from quotewise.sources.sinks import work_root
 
 DEFAULT_CHUNK = 50_000
@@ -33,9 +34,11 @@ BUCKET_ROWS = 500_000
 
 
 # Per-key tables up to this many rows are broadcast; larger ones are joined
-# with a salt that spreads every key's rows over SALT partitions.
+# with a salt that spreads the rows of hot keys over SALT partitions.
 BROADCAST_KEY_ROWS = 2_000_000
 SALT = 256
+# Rows from which on a key counts as hot.
+HOT_KEY_ROWS = 1_000_000
 
 
 def attach_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,18 +47,26 @@ def attach_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
     The table is written to the checkpoint folder and counted. Within
     ``BROADCAST_KEY_ROWS`` rows it is broadcast, a size proven by the count;
-    beyond that each row draws a salt from a hash of its columns and the
-    table is repeated once per salt value, so the join runs on
-    (key, salt) and a hot key spreads over ``SALT`` partitions.
+    beyond that the join runs on (key, salt). Only keys with more than
+    ``HOT_KEY_ROWS`` rows draw a salt, from a hash of the row, and only their
+    entries of the table are repeated once per salt value.
     """
     keys = list(keys)
     work_root(table.sparkSession)
     table = table.checkpoint()
     if table.count() <= BROADCAST_KEY_ROWS:
         return rows.join(F.broadcast(table), keys, how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALT))
-    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
-    return rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"], how).drop("_salt")
+    # At most one hot key per HOT_KEY_ROWS rows: a short list.
+    hot = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > HOT_KEY_ROWS)
+    hot = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")).checkpoint())
+    unmatched = F.lit(False)
+    for k in keys:
+        unmatched = unmatched | F.col(k).isNull()  # null keys find nothing, wherever they go
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALT)).cast("int")
+    spread = rows.join(hot, keys, "left").withColumn("_salt", F.when(F.col("_hot") | unmatched, salt).otherwise(0)).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALT - 1))).otherwise(F.array(F.lit(0)))
+    salted = table.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return spread.join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def co_partitioned(small: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -76,21 +87,30 @@ def key_time_grid(df: DataFrame, keys: Sequence[str], ts: str, rows_per_bucket:
     """Per key: the start ``_t0`` and width ``_width`` (microseconds) of time
     buckets holding about ``rows_per_bucket`` rows each.
 
-    A key with few rows gets one bucket; a hot key gets as many narrow
-    buckets as its row count needs, so no bucket of a hot key is larger than
-    a cold key's. The result has one row per key: small, and joined back by
-    key (Spark broadcasts it when its measured size allows).
+    A key with few rows gets one bucket. A hot key gets buckets so narrow
+    that its fullest day is cut into pieces of that size, so a row stamped
+    years away adds an almost empty bucket and widens none. The result has one
+    row per key: small, and joined back by key.
     """
     rows_per_bucket = rows_per_bucket or BUCKET_ROWS
-    micros = F.unix_micros(F.col(ts))
-    stats = df.where(F.col(ts).isNotNull()).groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")
+    stats = (
+        _rows_per_day(df, keys, ts).groupBy(*keys)
+        .agg(F.sum("_n").alias("_n"), F.max("_n").alias("_most"), F.min("_t0").alias("_t0"), F.max("_t1").alias("_t1"))
     )
-    n_buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_buckets)).cast("long")
+    narrow = F.greatest(F.lit(1), F.floor(F.lit(float(MICROS_PER_DAY)) * rows_per_bucket / F.col("_most")))
+    whole = F.col("_t1") - F.col("_t0") + 1
+    width = F.when(F.col("_n") <= rows_per_bucket, whole).otherwise(F.least(whole, narrow)).cast("long")
     return stats.select(*keys, "_t0", width.alias("_width"))
 
 
+def _rows_per_day(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Per key and UTC day: rows ``_n``, first and last time ``_t0``, ``_t1``."""
+    timed = df.where(F.col(ts).isNotNull()).select(*keys, F.unix_micros(F.col(ts)).alias("_t"))
+    return timed.groupBy(*keys, F.floor(F.col("_t") / F.lit(MICROS_PER_DAY)).alias("_day")).agg(
+        F.count("*").alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1")
+    )
+
+
 def with_time_bucket(df: DataFrame, grid: DataFrame, keys: Sequence[str], ts: str, out: str = "_tbucket") -> DataFrame:
     """Add each row's bucket on its key's grid (0 for keys off the grid)."""
     joined = attach_per_key(df, grid, keys, "left")
@@ -365,7 +385,8 @@ def asof_join(
         times = rows.select(*keys, F.col(row_time).alias("_ts")).unionByName(
             probes.select(*keys, F.col(probe_time).alias("_ts"))
         )
-        grid = key_time_grid(times, keys, "_ts")
+        work_root(rows.sparkSession)
+        grid = key_time_grid(times, keys, "_ts").checkpoint()  # both sides use it
         rows = with_time_bucket(rows, grid, keys, row_time, "_b")
         probes_b = with_time_bucket(probes, grid, keys, probe_time, "_b")
     else:
@@ -421,7 +442,7 @@ def forward_range_min(
     ``(ts, ts + horizon]``, null when there are none.
 
     Time is cut into buckets of ``horizon / m``, with ``m`` chosen from the
-    densest key so that a bucket holds about ``BUCKET_ROWS`` rows. For a row
+    fullest day of any key so that a bucket holds about ``BUCKET_ROWS`` rows. For a row
     in bucket ``b`` whose window ends in bucket ``c``, the minimum combines
     the rest of its own bucket (a range window inside the bucket), the whole
     buckets between ``b`` and ``c`` (a range window over one-row-per-bucket
@@ -431,15 +452,9 @@ def forward_range_min(
     """
     keys = list(keys)
     micros = F.unix_micros(F.col(ts))
-    # The densest key's rows per horizon decide how finely to cut time: one
-    # small aggregate, read on the driver as two numbers.
-    per_key = df.where(F.col(ts).isNotNull()).groupBy(*keys).agg(
-        F.count("*").alias("_n"), (F.max(micros) - F.min(micros)).alias("_span")
-    )
-    densest = per_key.agg(
-        F.max(F.col("_n") * F.lit(float(horizon_micros)) / F.greatest(F.col("_span"), F.lit(horizon_micros)))
-    ).first()[0]
-    m = max(1, math.ceil((densest or 0.0) / BUCKET_ROWS))
+    # The fullest day of any key decides how finely to cut time: one number.
+    fullest = _rows_per_day(df, keys, ts).agg(F.max("_n")).first()[0] or 0
+    m = max(1, math.ceil(fullest * horizon_micros / MICROS_PER_DAY / BUCKET_ROWS))
     width = max(1, horizon_micros // m)
     q = horizon_micros // width
 

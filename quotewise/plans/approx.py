@@ -61,21 +61,30 @@ def sampled_volume_estimate(markets: DataFrame, fraction: float = 0.1, seed: int
     day, as in the exact volume share report. Markets are sampled with
     probability ``fraction``; the Horvitz-Thompson estimate divides the
     sampled sum by ``fraction`` and ``std_error`` is its estimated standard
-    error under Bernoulli sampling. Only sampled rows reach the shuffle.
+    error under Bernoulli sampling. Every exchange and day has a row; where
+    the sample holds no market, ``sampled_markets`` is 0 and the estimate and
+    its error are null, not known.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    rows = markets.where(F.col("updated_at").isNotNull() & in_market_sample(fraction, seed)).withColumn(
-        "quote_date", utc_date("updated_at")
-    )
+    dated = markets.where(F.col("updated_at").isNotNull()).withColumn("quote_date", utc_date("updated_at"))
+    rows = dated.where(in_market_sample(fraction, seed))
     last = newest_row(rows, ["exchange_id", "symbol", "quote_date"], newest_snapshot_order())
     v = usable("volume_24h")
     f = F.lit(float(fraction))
-    return last.groupBy("quote_date", "exchange_id").agg(
+    sampled = last.groupBy("quote_date", "exchange_id").agg(
         F.count("*").alias("sampled_markets"),
         (F.sum(v) / f).alias("est_volume"),
         F.sqrt((F.lit(1.0) - f) / (f * f) * F.sum(v * v)).alias("std_error"),
     )
+    # One row per exchange and day, combined before the shuffle.
+    unsampled = dated.select("quote_date", "exchange_id").distinct().select(
+        "quote_date", "exchange_id", F.lit(0).cast("long").alias("sampled_markets"),
+        F.lit(None).cast("double").alias("est_volume"), F.lit(None).cast("double").alias("std_error"),
+    )
+    return sampled.unionByName(unsampled).groupBy("quote_date", "exchange_id").agg(
+        *[F.max(c).alias(c) for c in ("sampled_markets", "est_volume", "std_error")]
+    )
 
 
 def approx_distinct_markets_per_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:

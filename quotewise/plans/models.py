@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.functions.predicates import is_finite
-from quotewise.functions.timeutil import MICROS_PER_HOUR, utc_hour, utc_midnight
+from quotewise.functions.timeutil import MICROS_PER_HOUR, minus_hours, utc_midnight
 from quotewise.operators.sequence import forward_range_min, over_chunks, with_following
 from quotewise.plans.analytics import KEY, hourly_returns, price_sequence
 from quotewise.sources.sinks import work_root
@@ -64,7 +64,7 @@ def snapshot_features(assets: DataFrame) -> DataFrame:
         _zero_if_missing(F.col("ret_3")).alias("ret_3"),
         _zero_if_missing(F.col("ret_6")).alias("ret_6"),
         _zero_if_missing(F.col("vol_6")).alias("vol_6"),
-        F.hour(utc_hour("updated_at")).cast("double").alias("hour"),
+        F.pmod(F.floor(F.unix_micros("updated_at") / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("double").alias("hour"),
     )
 
 
@@ -87,13 +87,14 @@ def drop_classifier(
     assets: DataFrame, train_before=TRAIN_BEFORE, score_from=SCORE_FROM, score_until=SCORE_UNTIL
 ) -> DataFrame:
     """Probability that a snapshot is followed by a fall of more than 10%
-    within 24 hours, learnt on snapshots before ``train_before`` and scored
-    for snapshots dated ``score_from`` up to (not including) ``score_until``."""
+    within 24 hours, scored for snapshots dated ``score_from`` up to (not
+    including) ``score_until``. It learns from snapshots whose 24 hours end
+    before ``train_before``, so no label looks into the scored days."""
     work_root(assets.sparkSession)
     # Written to the checkpoint folder: training passes over it many times,
     # and a lost executor then recomputes from the table, not the lineage.
     labelled = with_drop_label(snapshot_features(assets)).checkpoint()
-    train = labelled.where(F.col("updated_at") < utc_midnight(train_before))
+    train = labelled.where(F.col("updated_at") < minus_hours(utc_midnight(train_before), 24))
     model = drop_classifier_model(train)
     held_out = labelled.where(
         (F.col("updated_at") >= utc_midnight(score_from)) & (F.col("updated_at") < utc_midnight(score_until))

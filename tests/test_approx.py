@@ -74,3 +74,9 @@ def test_sample_is_stable_and_unbiased(spark):
     sd = math.sqrt(sum((e - mean) ** 2 for e in estimates) / (len(estimates) - 1))
     # Across independent samples the mean estimate lies near the exact total.
     assert abs(mean - total) <= 4 * sd / math.sqrt(len(estimates))
+
+
+def test_sample_reports_every_exchange_and_day(spark):
+    markets = read_markets(spark, str(data_root() / "sf0.01"))
+    groups = lambda df: {(r.quote_date, r.exchange_id) for r in df.collect()}
+    assert groups(approx.sampled_volume_estimate(markets)) == groups(market_stats.exchange_volume_share(markets))

@@ -5,7 +5,9 @@ path of the SQL-style jobs, and scans do not grow with the holdings."""
 import pytest
 
 from quotewise.plans import analytics, market_stats, portfolio, quality, screens
-from quotewise.sources.tables import read_assets, read_holdings, read_markets
+from quotewise.sources.schemas import ASSETS
+from quotewise.sources.sinks import append_snapshots
+from quotewise.sources.tables import read_assets, read_holdings, read_markets, scan_table
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -58,3 +60,14 @@ def test_market_scans_do_not_grow_with_holdings(spark):
         few = executed_plan(report(markets, holdings))
         many = executed_plan(report(markets, more))
         assert market_scans(few) > 0 and market_scans(few) == market_scans(many)
+
+
+def test_day_filters_read_only_their_date_folders(spark, scratch_dir):
+    target = f"{scratch_dir}/assets"
+    append_snapshots(read_assets(spark, str(data_root() / "sf0.001")), target)
+    stored = scan_table(spark, target, ASSETS)
+    for report in (screens.assets_above_price, screens.worst_decliner_24h, analytics.change_24h_consistency):
+        filters = [p.split("]")[0] for p in executed_plan(report(stored)).split("PartitionFilters: [")[1:]]
+        assert any("snapshot_date" in f and "2024-01-30" in f or "19752" in f for f in filters), report
+    flat = read_assets(spark, str(data_root() / "sf0.001"))
+    assert screens.assets_above_price(stored).collect() == screens.assets_above_price(flat).collect()

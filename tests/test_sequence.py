@@ -239,6 +239,29 @@ def test_previous_in_time_with_copies(spark, monkeypatch, rows_per_bucket):
             assert got[sid] == (seq_rows[i - 1][2] if i else None)
 
 
+@pytest.mark.parametrize("stray", [dt.datetime(1970, 1, 2), dt.datetime(2099, 1, 1)])
+def test_one_stray_time_leaves_buckets_small(spark, stray):
+    rows = [("HOT", T0 + dt.timedelta(minutes=10 * i)) for i in range(2000)]
+    df = spark.createDataFrame([*rows, ("HOT", stray.replace(tzinfo=dt.timezone.utc))], "k string, ts timestamp")
+    grid = sequence.key_time_grid(df, ["k"], "ts", rows_per_bucket=50)
+    sizes = sequence.with_time_bucket(df, grid, ["k"], "ts").groupBy("_tbucket").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 100
+
+
+@pytest.mark.parametrize("hot_rows", [0, 20, 1_000_000])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_only_hot_keys_are_salted(spark, monkeypatch, hot_rows, how):
+    monkeypatch.setattr(sequence, "BROADCAST_KEY_ROWS", 0)
+    monkeypatch.setattr(sequence, "HOT_KEY_ROWS", hot_rows)
+    extra = [("NOKEY", 999, T0, 1.0), (None, 1000, T0, 1.0)]
+    rows = spark.createDataFrame(_rows(50) + extra, "k string, sid long, ts timestamp, v double")
+    table = spark.createDataFrame([("HOT", 1.5), ("B", 2.5), ("C", 3.5), (None, 4.5)], "k string, w double")
+    got = sequence.attach_per_key(rows, table, ["k"], how)
+    plain = rows.join(table, ["k"], how)
+    assert got.columns == plain.columns
+    assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_attach_per_key_broadcast_or_salted(spark, monkeypatch, broadcast_rows, how):
