@@ -1,8 +1,8 @@
 """Token ids of whole texts from a ``tokenizers`` file, for vectorised tasks.
 
 A byte-level tokenizer never joins text across the start of a run of white
-space, so a text falls into chunks (white space, then a word) whose ids do
-not depend on their neighbours. Most chunks repeat: each task asks the
+space, nor from a letter to a sign, so a text falls into chunks (white space
+and a word, or the signs after it) whose ids do not depend on their neighbours. Most chunks repeat: each task asks the
 tokenizer only for chunks that its worker has not seen and looks up the rest.
 """
 
@@ -17,8 +17,14 @@ import numpy as np
 from quotewise.llm.textarrays import SpanHash
 
 #: Chunks a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _JOINED_BYTES = 1 << 16
+#: Slots of the table in which most chunks are found without a search.
+_SLOT_BITS = 20
+#: ASCII letters, and signs that never continue a token which ends in a letter.
+_LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_SIGN[[ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 #: Bytes of text encoded at a time: longer slices repeat more of their chunks.
 TOKEN_SLICE = 1 << 22
 
@@ -40,6 +46,7 @@ class ChunkEncoder:
         self.known: dict[int, int] = {}
         self.begin, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.pool, self.used = np.zeros(1 << 18, np.uint32), 0
+        self.slot_name, self.slot_place = np.zeros(1 << _SLOT_BITS, np.uint64), np.full(1 << _SLOT_BITS, -1)
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
@@ -95,19 +102,26 @@ class ChunkEncoder:
         unsafe[2:] |= high[2:] & lead[:-2]
         safe &= ~unsafe
         cut = np.zeros(len(data), bool)
-        cut[1:] = space[1:] & safe[:-1]
+        cut[1:] = (space[1:] & safe[:-1]) | (_SIGN[data[1:]] & _LETTER[data[:-1]])
         bounds = offsets[:-1][offsets[:-1] < len(data)]
         cut[bounds] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
-        names, where, chunk = np.unique(SpanHash(data).of(start, end), return_index=True, return_inverse=True)
-        places = np.fromiter(map(self.known.get, names.tolist(), repeat(-1)), np.int64, len(names))
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            s, e = start[where[new]], end[where[new]]
-            order = self._learn(names[new], data, s, e, space[s] & safe[e - 1])
-            places[new[order]] = np.arange(len(self.known) - len(new), len(self.known))
-        place = places[chunk]
+        every = SpanHash(data).of(start, end)
+        slot = (every >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        place = np.where(self.slot_name[slot] == every, self.slot_place[slot], -1)
+        rest = np.flatnonzero(place < 0)
+        if len(rest):
+            names, where, chunk = np.unique(every[rest], return_index=True, return_inverse=True)
+            where = rest[where]
+            places = np.fromiter(map(self.known.get, names.tolist(), repeat(-1)), np.int64, len(names))
+            new = np.flatnonzero(places < 0)
+            if len(new):
+                s, e = start[where[new]], end[where[new]]
+                order = self._learn(names[new], data, s, e, space[s] & safe[e - 1])
+                places[new[order]] = np.arange(len(self.known) - len(new), len(self.known))
+            place[rest] = places[chunk]
+            self.slot_name[slot[where]], self.slot_place[slot[where]] = names, places
         count = self.count[place]
         done = np.concatenate([[0], np.cumsum(count)])
         ids = self.pool[np.repeat(self.begin[place] - done[:-1], count) + np.arange(done[-1])]
