@@ -1,114 +1,109 @@
-"""Repeated passages, found as content-defined chunks of lines.
-
-A chunk ends after a line when a rolling hash over that line and the one
-before says so. The rule looks at content only, so the same passage falls
-into the same chunks wherever it stands; lines added before it shift nothing.
-A long line is a chunk of its own. Chunks that occur more than once are
-compared byte by byte with their first occurrence and removed elsewhere.
+"""Repeated passages: runs of whole lines that stand earlier in the corpus.
+
+Every line opens a window that ends with the line in which it reaches the
+least number of words, and closes one that reaches back as far. The extent
+of a window depends on its own lines only, so the same passage holds the same
+windows wherever it stands. Any run of lines with enough words is covered by
+such windows inside it. A line therefore belongs to a repeated passage exactly
+if one of its windows occurs earlier, and no passage has to be extended.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotewise.llm.tables import stored
-from quotewise.llm.textarrays import NOT_SPACE, SpanHash, mix, slices, word_spans
-
-_CHUNKS = "key long, doc_id long, n_lines long, chunk int, name long"
-
-
-def _chunk_ends(data: np.ndarray, offsets: np.ndarray, mean_lines: int, long_words: int):
-    """Per chunk of a slice: byte span, text, number of lines and of words."""
-    newline = np.zeros(len(data) + 1, bool)
-    newline[1:] = data == 10
-    newline[offsets] = True
-    bounds = np.flatnonzero(newline)
-    start, end = bounds[:-1], bounds[1:]
-    text = np.searchsorted(offsets, start, side="right") - 1
-    word = np.searchsorted(word_spans(data, offsets, NOT_SPACE)[0], bounds)
-    words = np.diff(word)
-    # A last line has no line feed; it is hashed without, so that it equals others.
-    lines = SpanHash(data).of(start, end - (data[end - 1] == 10)) if len(start) else np.zeros(0, np.uint64)
-    previous = np.concatenate([np.zeros(1, np.uint64), lines[:-1]])[: len(lines)]
-    previous[np.diff(text, prepend=-1) != 0] = 0  # the rule sees nothing outside the text
-    rolled = mix(lines * np.uint64(3) + previous)
-    last = rolled % np.uint64(mean_lines) == 0
-    alone = words >= long_words
-    last |= alone
-    last[:-1] |= alone[1:] | (text[1:] != text[:-1])
-    last[-1:] = True
-    stop = np.flatnonzero(last)
-    begin = np.concatenate([[0], stop[:-1] + 1])[: len(stop)]
-    return start[begin], end[stop], text[begin], stop - begin + 1, word[stop + 1] - word[begin]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], mean_lines: int, long_words: int) -> Iterator[pa.RecordBatch]:
-    """The chunks that count as passages, and one row without a name per text."""
-    for batch in batches:
-        for row, end, data, offsets in slices(batch.column("text")):
-            begin, stop, text, lines, words = _chunk_ends(data, offsets, mean_lines, long_words)
-            number = np.arange(len(text)) - np.searchsorted(text, text)
-            passage = ((lines > 1) & (words > 1)) | (words >= long_words)
-            tail = stop - (data[stop - 1] == 10) if len(stop) else stop
-            names = SpanHash(data).of(begin, tail).view(np.int64) if len(stop) else np.zeros(0, np.int64)
-            source = pa.array(row + text[passage])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(source), batch.column("doc_id").take(source), pa.array(lines[passage].astype(np.int64)),
-                 pa.array(number[passage].astype(np.int32)), pa.array(names[passage])],
-                [f.split()[0] for f in _CHUNKS.split(", ")],
-            )
-
-
-def _passages(batches: Iterator[pa.RecordBatch], mean_lines: int, long_words: int) -> Iterator[pa.RecordBatch]:
-    """Bytes of the listed chunks of each text."""
+from quotewise.llm.textarrays import NOT_SPACE, slices, word_spans
+
+_WINDOWS = "key long, doc_id long, first int, last int, name binary"
+
+
+def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the lines of a slice begin, with its end, and the first line of
+    each text, with their number."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:] = data == 10
+    begins[offsets] = True
+    bounds = np.flatnonzero(begins)
+    return bounds, np.searchsorted(bounds, offsets)
+
+
+def _line_windows(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """First and last line, text, and byte span of every window of a slice."""
+    bounds, first_line = _line_bounds(data, offsets)
+    n = len(bounds) - 1
+    before = np.searchsorted(word_spans(data, offsets, NOT_SPACE)[0], bounds)  # words before each line
+    line = np.arange(n)
+    text = np.searchsorted(first_line, line, side="right") - 1
+    ahead = np.searchsorted(before, before[:-1] + least_words) - 1
+    back = np.searchsorted(before, before[1:] - least_words, side="right") - 1
+    opened, closed = ahead < first_line[text + 1], back >= first_line[text]
+    windows = np.unique(np.concatenate([line[opened] * (n + 1) + ahead[opened], back[closed] * (n + 1) + line[closed]]))
+    first, last = windows // (n + 1), windows % (n + 1)
+    stop = bounds[last + 1]
+    # A text's last line may lack the line feed that the same line has elsewhere.
+    return first - first_line[text[first]], last - first_line[text[first]], text[first], bounds[first], stop - (data[stop - 1] == 10)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted = batch.column("chunks").to_pylist()
-        for row, end, data, offsets in slices(batch.column("text")):
-            begin, stop, text, _, _ = _chunk_ends(data, offsets, mean_lines, long_words)
-            first = np.searchsorted(text, np.arange(end - row))
-            raw, key, chunk, passage = data.tobytes(), [], [], []
-            for k in range(end - row):
-                for c in wanted[row + k]:
-                    i = first[k] + c
-                    key.append(row + k), chunk.append(c), passage.append(raw[begin[i] : stop[i]].removesuffix(b"\n"))
+        for row, _, data, offsets in slices(batch.column("text")):
+            if not len(data):
+                continue
+            first, last, text, start, stop = _line_windows(data, offsets, least_words)
+            raw = memoryview(data.tobytes())
+            names = [hashlib.blake2b(raw[i:j], digest_size=16).digest() for i, j in zip(start.tolist(), stop.tolist())]
+            source = pa.array(row + text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(key, pa.int64())), pa.array(chunk, pa.int32()), pa.array(passage, pa.binary())], ["key", "chunk", "passage"]
+                [batch.column("key").take(source), batch.column("doc_id").take(source), pa.array(first.astype(np.int32)),
+                 pa.array(last.astype(np.int32)), pa.array(names, pa.binary())],
+                [f.split()[0] for f in _WINDOWS.split(", ")],
             )
 
 
-def _without(batches: Iterator[pa.RecordBatch], mean_lines: int, long_words: int) -> Iterator[pa.RecordBatch]:
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the lines in ``drop``, and the number of runs taken out."""
     for batch in batches:
         drop = batch.column("drop").to_pylist()
         texts = batch.column("text").to_pylist()
+        runs = np.zeros(len(texts), np.int32)
         for row, end, data, offsets in slices(batch.column("text")):
             hit = [k for k in range(end - row) if drop[row + k]]
             if not hit:
                 continue
-            begin, stop, text, _, _ = _chunk_ends(data, offsets, mean_lines, long_words)
-            first = np.searchsorted(text, np.arange(end - row + 1))
-            raw = data.tobytes()
+            bounds, first_line = _line_bounds(data, offsets)
             for k in hit:
-                gone = set(drop[row + k])
-                left = b"".join(raw[begin[i] : stop[i]] for i in range(first[k], first[k + 1]) if i - first[k] not in gone)
+                own = bounds[first_line[k] : first_line[k + 1] + 1]
+                gone = np.zeros(len(own) + 1, bool)  # with a line that stays at either end
+                for span in drop[row + k]:
+                    gone[span["first"] + 1 : span["last"] + 2] = True
+                turns = np.flatnonzero(gone[1:] != gone[:-1])
+                runs[row + k] = len(turns) // 2
+                cuts = [own[0], *own[turns], own[-1]]
+                left = b"".join(data[i:j].tobytes() for i, j in zip(cuts[::2], cuts[1::2]))
                 if not texts[row + k].endswith("\n"):
                     left = left.removesuffix(b"\n")
                 texts[row + k] = left.decode()
         column = pa.array(texts, batch.schema.field("text").type)
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", column).drop_columns(["drop"])
+        cleaned = batch.set_column(batch.schema.get_field_index("text"), "text", column).drop_columns(["drop"])
+        yield cleaned.append_column("n_removed", pa.array(runs))
 
 
-def drop_repeated_passages(documents: DataFrame, mean_lines: int = 2, long_words: int = 50) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """The documents with ``text`` freed of passages that stand earlier in the
-    corpus (by ``doc_id``, then by place), and ``n_removed``, the passages
+    corpus (by ``doc_id``, then by place), and ``n_removed``, the runs of lines
     taken out. All other columns stay as they are.
 
-    A passage is a chunk of two or more lines, or a line of ``long_words``
-    words. Its first occurrence stays. Null and empty texts stay as they are.
+    A passage is any run of whole lines with ``least_words`` words or more in
+    total, however they spread over the lines. Its first occurrence stays,
+    also where a later one overlaps it. Null and empty texts stay as they are.
     A repeated row is the same document again: all its copies get one result.
     A null ``doc_id`` comes before all others. A table that has columns named
     ``key``, ``drop`` or ``n_removed`` of its own loses nothing but the last.
@@ -118,23 +113,15 @@ def drop_repeated_passages(documents: DataFrame, mean_lines: int = 2, long_words
     packed = documents.select(
         F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text", F.struct(*rest, F.lit(1).alias("__filler")).alias("rest")
     )
-    narrow = packed.select("key", "doc_id", "text")
-    chunks = stored(narrow.mapInArrow(lambda it: _chunks(it, mean_lines, long_words), _CHUNKS), "chunks")
-    place = F.struct("doc_id", "key", "chunk")
-    firsts = chunks.groupBy("name").agg(F.min(place).alias("lo"), F.max(place).alias("hi")).where("lo <> hi").select("name", "lo")
-    repeated = stored(chunks.join(firsts, "name").select("key", "chunk", "name", (place == F.col("lo")).alias("is_first")).distinct(), "repeated")
-
-    wanted = repeated.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
-    passages = (
-        narrow.dropDuplicates(["key"]).join(wanted, "key")
-        .mapInArrow(lambda it: _passages(it, mean_lines, long_words), "key long, chunk int, passage binary")
-        .join(repeated, ["key", "chunk"])
-    )
-    passages = stored(passages, "passages")
-    original = passages.where("is_first").select("name", F.col("passage").alias("original"))
-    same = passages.where("not is_first").join(original, "name").where("passage = original")
-    drop = same.groupBy("key").agg(F.collect_set("chunk").alias("drop"))
-    marked = packed.join(drop, "key", "left").select("doc_id", "text", "rest", "drop", F.coalesce(F.size("drop"), F.lit(0)).alias("n_removed"))
-    schema = marked.drop("drop").schema
-    cleaned = marked.mapInArrow(lambda it: _without(it, mean_lines, long_words), schema)
+    windows = stored(packed.select("key", "doc_id", "text").mapInArrow(lambda it: _windows(it, least_words), _WINDOWS), "windows")
+    place = F.struct("doc_id", "key", "first")
+    firsts = windows.groupBy("name").agg(F.min(place).alias("lo"), F.max(place).alias("hi")).where("lo <> hi").select("name", "lo")
+    again = windows.join(firsts, "name").where(place != F.col("lo"))
+    # In one document the first occurrence may reach into the next.
+    own_end = F.when(F.col("key") == F.col("lo.key"), F.col("lo.first") + F.col("last") - F.col("first") + 1)
+    spans = again.select("key", F.greatest("first", own_end).alias("first"), "last").where("first <= last")
+    drop = spans.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("drop"))
+    marked = packed.join(drop, "key", "left").select("doc_id", "text", "rest", "drop")
+    schema = StructType([*marked.drop("drop").schema, StructField("n_removed", IntegerType())])
+    cleaned = marked.mapInArrow(_without, schema)
     return cleaned.select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in columns], "n_removed")

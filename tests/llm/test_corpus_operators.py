@@ -226,3 +226,32 @@ def test_empty_tables(spark, docs):
     assert decontaminate.contaminated_documents(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
     assert toxicity.score(none, toxicity.train(none.selectExpr("text", "1 as toxic"))).count() == 0
+def _without_earlier_passages(texts: list[str], least_words: int) -> list[str]:
+    """Every run of lines with enough words is looked up among all earlier ones."""
+    seen: dict[tuple, tuple[int, int]] = {}
+    out = []
+    for k, text in enumerate(texts):
+        split = text.split("\n")
+        gone = set()
+        for i in range(len(split)):
+            for j in range(i + 1, len(split) + 1):
+                if sum(len(line.split()) for line in split[i:j]) >= least_words:
+                    doc, line = seen.setdefault(tuple(split[i:j]), (k, i))
+                    if (doc, line) != (k, i):
+                        gone |= set(range(max(i, line + j - i) if doc == k else i, j))
+        out.append("\n".join(line for i, line in enumerate(split) if i not in gone))
+    return out
+
+
+def test_passages_spread_over_short_lines(spark):
+    r = random.Random(11)
+    pool = [" ".join(_words(100 + k, n)).replace("Z", "z") for k, n in enumerate([12, 12, 12, 12, 12, 20, 20, 20, 3, 49, 50])] + [""]
+    five, three = "\n".join(pool[:5]), "\n".join(pool[5:8])
+    texts = [f"first\n{five}\nend", f"{three}\nother", f"second\n{five}", f"third\n{three}\nlast", "\n".join([pool[0]] * 12)]
+    texts += ["\n".join([*(r.choice(pool) for _ in range(r.randint(1, 9))), f"own {k}"]) for k in range(60)]
+    got = lines.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    kept = {row.doc_id: row.text for row in got}
+    assert (kept[2], kept[3]) == ("second", "third\nlast")
+    assert kept == dict(enumerate(_without_earlier_passages(texts, 50)))
+
+
