@@ -4,12 +4,16 @@ A byte-level tokenizer never joins text across the start of a run of white
 space, nor from a letter to a sign, so a text falls into chunks (white space
 and a word, or the signs after it) whose ids do not depend on their neighbours. Most chunks repeat: each task asks the
 tokenizer only for chunks that its worker has not seen and looks up the rest.
+Tokens that the file adds to its model, such as ``<|endoftext|>``, are cut out
+first; each is a chunk with one id.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 from itertools import repeat
 
 import numpy as np
@@ -34,8 +38,16 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        with open(tokenizer_file, encoding="utf-8") as f:
+            parts = json.load(f)
+        added = parts["added_tokens"]
+        if odd := [t["content"] for t in added if t["single_word"] or t["lstrip"] or t["rstrip"]]:
+            raise ValueError(f"tokens that depend on the text around them: {odd}")
+        self.added = {t["content"].encode(): t["id"] for t in added}
+        # Where several begin, the longest counts.
+        self.any_added = re.compile(b"|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)))
+        # The text between added tokens is the model's alone.
+        self.tokenizer = Tokenizer.from_str(json.dumps(parts | {"added_tokens": []}))
         vocabulary = self.tokenizer.get_vocab()
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
@@ -47,6 +59,18 @@ class ChunkEncoder:
         self.begin, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.pool, self.used = np.zeros(1 << 18, np.uint32), 0
         self.slot_name, self.slot_place = np.zeros(1 << _SLOT_BITS, np.uint64), np.full(1 << _SLOT_BITS, -1)
+        for place, (token, i) in enumerate(self.added.items()):
+            name = SpanHash(np.frombuffer(token, np.uint8)).of(np.array([0]), np.array([len(token)]))
+            self.known[int(name[0])] = place
+            self.begin[place], self.count[place], self.pool[place] = place, 1, i
+        self.used = len(self.added)
+
+    def _added_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Where added tokens stand in the texts of a slice."""
+        raw = data.tobytes()
+        if not any(token in raw for token in self.added):
+            return []
+        return [m.span() for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self.any_added.finditer(raw, i, j)]
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
@@ -105,6 +129,10 @@ class ChunkEncoder:
         cut[1:] = (space[1:] & safe[:-1]) | (_SIGN[data[1:]] & _LETTER[data[:-1]])
         bounds = offsets[:-1][offsets[:-1] < len(data)]
         cut[bounds] = True
+        for i, j in self._added_spans(data, offsets):
+            cut[i:j] = False
+            cut[i] = True
+            cut[j : j + 1] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
         every = SpanHash(data).of(start, end)

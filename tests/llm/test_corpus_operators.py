@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from quotewise.llm import coder, decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.jobs import tokenizer_file
@@ -31,7 +32,7 @@ def _rows() -> list[tuple]:
     texts = [
         " ".join(base), " ".join(near), " ".join(base).upper(), " ".join(_words(4, 90)),
         " ".join(_words(5, 40)) + "\n" + passage + "\n" + " ".join(_words(6, 30)),
-        " ".join(_words(7, 35)) + "\n" + passage, None, "", "  \n ", "one two", "one two", "x" * 900, " ".join(_words(8, 9000)),
+        " ".join(_words(7, 35)) + "\n" + passage, None, "", "  \n ", "one two", "one two", "x" * 900, " ".join(_words(8, 9000)), "end<|endoftext|> a",
     ]
     rows = [(i, t, "en" if i % 2 else None, "k", "r", i) for i, t in enumerate(texts)]
     return [*rows, rows[3], (None, " ".join(_words(9, 50)), "en", None, None, None)]
@@ -91,7 +92,7 @@ def test_repeated_strings(docs):
 
 def test_packing(docs):
     got = packing.pack(docs, tokenizer_file(), capacity=256).collect()
-    encode = encoder(tokenizer_file()).tokenizer
+    encode = Tokenizer.from_file(tokenizer_file())
     ids = Counter()
     for _, t, *_ in _rows():
         ids[zlib.crc32(np.array(encode.encode(t or "", add_special_tokens=False).ids + [0], "<u4").tobytes())] += 1
@@ -162,7 +163,7 @@ def test_linked_vectors(spark):
 def test_token_files_round_trip(spark, docs, scratch_dir):
     tokenfiles.write_token_files(docs, f"{scratch_dir}/tokens", tokenizer_file())
     got = tokenfiles.read_token_files(spark.read.parquet(f"{scratch_dir}/tokens"), with_ids=True).orderBy("start").collect()
-    encode = encoder(tokenizer_file()).tokenizer
+    encode = Tokenizer.from_file(tokenizer_file())
     expected = Counter((i, *encode.encode(t or "", add_special_tokens=False).ids, 0) for i, t, *_ in _rows())
     assert Counter((r.doc_id, *r.ids) for r in got) == expected
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
@@ -183,7 +184,7 @@ def test_chunked_encoding_equals_whole_texts():
     e = encoder(tokenizer_file())
     for _, _, data, offsets in slices(pa.array(texts)):
         ids, begin = e.encode(data, offsets)
-        assert [ids[i:j].tolist() for i, j in zip(begin[:-1], begin[1:])] == [x.ids for x in e.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert [ids[i:j].tolist() for i, j in zip(begin[:-1], begin[1:])] == [x.ids for x in Tokenizer.from_file(tokenizer_file()).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_passages_stay_once(docs):
