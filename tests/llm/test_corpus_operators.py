@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quotewise.llm import coder, decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.jobs import tokenizer_file
 from quotewise.llm.textarrays import slices
@@ -66,6 +67,14 @@ def test_near_duplicates(docs):
     assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in got)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(_words(30 + k, 60)) for k in range(4))
+    rows = [(1, a)] * 5 + [(2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (4, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (3, c), (3, d), (4, ""), (5, None)])
+
+
 def test_signature_estimates_similarity():
     r = np.random.default_rng(3)
     a = r.integers(1, 1 << 60, 400, dtype=np.uint64)
