@@ -124,7 +124,7 @@ def _matches(batches: Iterator[pa.RecordBatch], phrases: PhraseSet, slop: int) -
                 own = doc == d
                 covered = start[own, None] + phrases.places[phrase[own]] - first[d]
                 hit[d] = np.unique(covered).tolist()
-                items[d] = [phrases.item_ids[i] for i in np.unique(phrases.item[phrase[own]]).tolist()]
+                items[d] = list(dict.fromkeys(phrases.item_ids[i] for i in np.unique(phrases.item[phrase[own]]).tolist()))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(shard["rows"]),
@@ -145,7 +145,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
     A window is ``window`` consecutive words of an item, or all its words if
     it has fewer. With ``slop`` above 0, each word may lie up to that many
     words from its place. Null and empty texts have no words and match
-    nothing. Repeated rows each get a row. Items with a null ``item_id`` are
+    nothing. Repeated rows each get a row; repeated items are named once. Items with a null ``item_id`` are
     searched for and named null. Other columns are ignored; an empty
     benchmark leaves every document clean.
     """

@@ -168,6 +168,14 @@ def test_linked_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in (300, 301, 302, 303, 305, 306))
     assert all(got[a].component_id == got[b].component_id for a, b in zip(*(np.array([v[0] for v in good])[k] for k in np.nonzero(link))))
 
+@pytest.mark.parametrize("block", [1, 5_000])
+def test_repeated_benchmark_items_are_named_once(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", block)
+    items = spark.createDataFrame([(2, "one TWO"), (2, "one TWO"), (7, "two")], "item_id long, text string")
+    found = decontaminate.contaminated_documents(docs, items).where("doc_id = 9").collect()
+    assert [sorted(r["items"]) for r in found] == [[2, 7]]
+
+
 
 def test_token_files_round_trip(spark, docs, scratch_dir):
     tokenfiles.write_token_files(docs, f"{scratch_dir}/tokens", tokenizer_file())
