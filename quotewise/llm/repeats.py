@@ -8,7 +8,8 @@ a whole and need no search. What is left, one example of each different run,
 goes to the shard of its name. A shard sorts the suffixes of its texts by
 prefix doubling; within a stretch of suffixes that share ``length`` bytes, the
 previous and next smaller positions give the longest previous factor, and the
-same read backwards gives later matches.
+same read backwards gives later matches. A name with more bytes than a shard
+holds is not searched in one place: its windows are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.llm.tables import stored
@@ -140,6 +141,29 @@ def _search(shard: pa.Table, length: int) -> pa.Table:
     })
 
 
+def _window_names(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every window of the example runs."""
+    for batch in batches:
+        parts = batch.column("bytes").to_pylist()
+        sizes = np.array([len(p) for p in parts], np.int64)
+        each = sizes - length + 1
+        owner = np.repeat(np.arange(len(parts)), each)
+        at = np.arange(len(owner)) - (np.cumsum(each) - each)[owner]
+        start = (np.cumsum(sizes) - sizes)[owner] + at
+        names = SpanHash(np.frombuffer(b"".join(parts), np.uint8)).of(start, start + length).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("cover").take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(names)], ["cover", "at", "window"])
+
+
+def _counted(examples: DataFrame, length: int) -> DataFrame:
+    """What ``_search`` finds, for names of any size."""
+    windows = stored(examples.mapInArrow(lambda it: _window_names(it, length), "cover long, at int, window long"), "windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    # A run has fewer windows than ``length``; neighbours differ from their rank by the same number.
+    rank = F.row_number().over(Window.partitionBy("cover").orderBy("at"))
+    found = windows.join(again, "window", "left_semi").select("cover", "at", (F.col("at") - rank).alias("stretch"))
+    return found.groupBy("cover", "stretch").agg(F.min("at").alias("low"), F.max("at").alias("high")).drop("stretch")
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Texts without the windows found, as digests."""
     for batch in batches:
@@ -188,8 +212,13 @@ def drop_repeated_strings(documents: DataFrame, length: int = 200) -> DataFrame:
     examples = docs.dropDuplicates(["key"]).join(wanted, "key").mapInArrow(lambda it: _examples(it, length), "name long, cover long, bytes binary")
     examples = stored(examples, "examples")
     size = examples.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    large = examples.groupBy("name").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > SHARD_BYTES).select("name")
+    large = stored(large, "large")
     shard = F.pmod(F.xxhash64("name"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-    partly = examples.groupBy(shard).applyInArrow(lambda t: _search(t, length), "cover long, low int, high int")
+    small = examples.join(large, "name", "left_anti")
+    partly = small.groupBy(shard).applyInArrow(lambda t: _search(t, length), "cover long, low int, high int")
+    if not large.isEmpty():
+        partly = partly.unionByName(_counted(examples.join(large, "name", "left_semi"), length))
 
     whole = covers.where("n > 1").select("cover", F.lit(None).cast("int").alias("low"), F.lit(None).cast("int").alias("high"))
     found = runs.join(whole.unionByName(partly), "cover").groupBy("key").agg(F.collect_set(F.struct("run", "low", "high")).alias("found"))

@@ -99,6 +99,23 @@ def test_repeated_strings(docs):
     assert Counter(tuple(r) for r in got) == expected
 
 
+def test_repeated_strings_with_one_name(spark, docs, monkeypatch):
+    # Made-up footer before texts that differ: the windows at its end share a name.
+    footer = " ".join(_words(20, 80))
+    rows = [(i, " ".join(_words(300 + i, 5)) + footer + " ".join(_words(400 + i // 2, 6)) + str(i)) for i in range(80)]
+    same = spark.createDataFrame(rows, "doc_id long, text string").unionByName(docs.select("doc_id", "text")).checkpoint()
+    searched = Counter(tuple(r) for r in repeats.drop_repeated_strings(same).drop("kept").collect())
+    search = repeats._search
+
+    def small_search(shard, length):
+        assert sum(map(len, shard.column("bytes").to_pylist())) <= 2_000 * 8
+        return search(shard, length)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "_search", small_search)
+    assert Counter(tuple(r) for r in repeats.drop_repeated_strings(same).drop("kept").collect()) == searched
+
+
 def test_packing(docs):
     got = packing.pack(docs, tokenizer_file(), capacity=256).collect()
     encode = Tokenizer.from_file(tokenizer_file())
@@ -151,6 +168,14 @@ def test_benchmark_phrases(spark, docs):
     assert len(found) == len(_rows())
 
 
+@pytest.mark.parametrize("block", [1, 5_000])
+def test_repeated_benchmark_items_are_named_once(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", block)
+    items = spark.createDataFrame([(2, "one TWO"), (2, "one TWO"), (7, "two")], "item_id long, text string")
+    found = decontaminate.contaminated_documents(docs, items).where("doc_id = 9").collect()
+    assert [sorted(r["items"]) for r in found] == [[2, 7]]
+
+
 def test_linked_vectors(spark):
     r = np.random.default_rng(4)
     centre = r.normal(size=(4, 16))
@@ -168,14 +193,6 @@ def test_linked_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in (300, 301, 302, 303, 305, 306))
     assert all(got[a].component_id == got[b].component_id for a, b in zip(*(np.array([v[0] for v in good])[k] for k in np.nonzero(link))))
 
-@pytest.mark.parametrize("block", [1, 5_000])
-def test_repeated_benchmark_items_are_named_once(spark, docs, monkeypatch, block):
-    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", block)
-    items = spark.createDataFrame([(2, "one TWO"), (2, "one TWO"), (7, "two")], "item_id long, text string")
-    found = decontaminate.contaminated_documents(docs, items).where("doc_id = 9").collect()
-    assert [sorted(r["items"]) for r in found] == [[2, 7]]
-
-
 
 def test_token_files_round_trip(spark, docs, scratch_dir):
     tokenfiles.write_token_files(docs, f"{scratch_dir}/tokens", tokenizer_file())
@@ -214,6 +231,35 @@ def test_passages_stay_once(docs):
     assert next(r.text for r in rows if r.doc_id == 5) == _rows()[5][1].split("\n")[0]
 
 
+def _without_earlier_passages(texts: list[str], least_words: int) -> list[str]:
+    """Every run of lines with enough words is looked up among all earlier ones."""
+    seen: dict[tuple, tuple[int, int]] = {}
+    out = []
+    for k, text in enumerate(texts):
+        split = text.split("\n")
+        gone = set()
+        for i in range(len(split)):
+            for j in range(i + 1, len(split) + 1):
+                if sum(len(line.split()) for line in split[i:j]) >= least_words:
+                    doc, line = seen.setdefault(tuple(split[i:j]), (k, i))
+                    if (doc, line) != (k, i):
+                        gone |= set(range(max(i, line + j - i) if doc == k else i, j))
+        out.append("\n".join(line for i, line in enumerate(split) if i not in gone))
+    return out
+
+
+def test_passages_spread_over_short_lines(spark):
+    r = random.Random(11)
+    pool = [" ".join(_words(100 + k, n)).replace("Z", "z") for k, n in enumerate([12, 12, 12, 12, 12, 20, 20, 20, 3, 49, 50])] + [""]
+    five, three = "\n".join(pool[:5]), "\n".join(pool[5:8])
+    texts = [f"first\n{five}\nend", f"{three}\nother", f"second\n{five}", f"third\n{three}\nlast", "\n".join([pool[0]] * 12)]
+    texts += ["\n".join([*(r.choice(pool) for _ in range(r.randint(1, 9))), f"own {k}"]) for k in range(60)]
+    got = lines.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    kept = {row.doc_id: row.text for row in got}
+    assert (kept[2], kept[3]) == ("second", "third\nlast")
+    assert kept == dict(enumerate(_without_earlier_passages(texts, 50)))
+
+
 def test_quality_tells_signs_and_repeats_from_prose(spark):
     r = random.Random(5)
     prose = [(i, " ".join("".join(r.choice(["an", "the", "ri", "so"]) for _ in range(r.randint(1, 3))) for _ in range(150)) + ".", "en") for i in range(60)]
@@ -244,32 +290,3 @@ def test_empty_tables(spark, docs):
     assert decontaminate.contaminated_documents(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
     assert toxicity.score(none, toxicity.train(none.selectExpr("text", "1 as toxic"))).count() == 0
-def _without_earlier_passages(texts: list[str], least_words: int) -> list[str]:
-    """Every run of lines with enough words is looked up among all earlier ones."""
-    seen: dict[tuple, tuple[int, int]] = {}
-    out = []
-    for k, text in enumerate(texts):
-        split = text.split("\n")
-        gone = set()
-        for i in range(len(split)):
-            for j in range(i + 1, len(split) + 1):
-                if sum(len(line.split()) for line in split[i:j]) >= least_words:
-                    doc, line = seen.setdefault(tuple(split[i:j]), (k, i))
-                    if (doc, line) != (k, i):
-                        gone |= set(range(max(i, line + j - i) if doc == k else i, j))
-        out.append("\n".join(line for i, line in enumerate(split) if i not in gone))
-    return out
-
-
-def test_passages_spread_over_short_lines(spark):
-    r = random.Random(11)
-    pool = [" ".join(_words(100 + k, n)).replace("Z", "z") for k, n in enumerate([12, 12, 12, 12, 12, 20, 20, 20, 3, 49, 50])] + [""]
-    five, three = "\n".join(pool[:5]), "\n".join(pool[5:8])
-    texts = [f"first\n{five}\nend", f"{three}\nother", f"second\n{five}", f"third\n{three}\nlast", "\n".join([pool[0]] * 12)]
-    texts += ["\n".join([*(r.choice(pool) for _ in range(r.randint(1, 9))), f"own {k}"]) for k in range(60)]
-    got = lines.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
-    kept = {row.doc_id: row.text for row in got}
-    assert (kept[2], kept[3]) == ("second", "third\nlast")
-    assert kept == dict(enumerate(_without_earlier_passages(texts, 50)))
-
-
