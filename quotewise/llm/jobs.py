@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm import decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
+from quotewise.llm import decontaminate, lines, minhash, neighbours, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.tables import table
 from quotewise.sources.sinks import fresh_path
 
@@ -74,6 +74,12 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.linked_vectors(table(spark, data_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document in five is held out from learning, by the CRC of its id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
