@@ -288,21 +288,22 @@ def portfolio_value_by_day_label(
     )
 
 
-def _carried_quotes(
-    markets: DataFrame, holdings: DataFrame, start, step_micros: int, steps: int, by: list[str] | None = None
+def carried_prices(
+    markets: DataFrame, holdings: DataFrame, start, step_micros: int, steps: int, priced: Column | None = None
 ) -> DataFrame:
-    """Price of each held pair at the end of each of ``steps`` periods.
+    """Price of each held pair at the end of each of ``steps`` periods
+    (``bucket`` 0 to ``steps - 1``), from rows whose price is ``priced`` (by
+    default, any number); null before the pair's first quote.
 
     Rows are bucketed by period (bucket -1 holds everything before the first
     period). The newest row of each (pair, bucket) is chosen with a partial
     group limit, then a dense grid per pair carries the last known price
     forward. The grid has ``steps + 1`` rows per pair whatever the row count.
-    Each row carries ``n_held``, the holdings naming the pair (per ``by``).
     """
     start_micros = F.unix_micros(utc_midnight(start))
     end = F.timestamp_micros(start_micros + F.lit(step_micros * steps))
     rows = markets_of_held_pairs(markets, holdings).where(
-        F.col("updated_at").isNotNull() & is_number("price") & (F.col("updated_at") < end)
+        F.col("updated_at").isNotNull() & (is_number("price") if priced is None else priced) & (F.col("updated_at") < end)
     )
     bucket = F.greatest(
         F.lit(-1), F.floor((F.unix_micros("updated_at") - start_micros) / F.lit(step_micros))
@@ -318,7 +319,14 @@ def _carried_quotes(
     )
     dense = grid.join(best, [*PAIR, "bucket"], "left")
     w = Window.partitionBy(*PAIR).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = dense.withColumn("price", F.last("price", ignorenulls=True).over(w)).where(F.col("bucket") >= 0)
+    return dense.withColumn("price", F.last("price", ignorenulls=True).over(w)).where(F.col("bucket") >= 0)
+
+
+def _carried_quotes(
+    markets: DataFrame, holdings: DataFrame, start, step_micros: int, steps: int, by: list[str] | None = None
+) -> DataFrame:
+    """:func:`carried_prices` with ``n_held``, the holdings naming the pair (per ``by``)."""
+    filled = carried_prices(markets, holdings, start, step_micros, steps)
     return filled.join(held_pair_counts(holdings, by), PAIR, "inner")
 
 

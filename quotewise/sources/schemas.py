@@ -60,6 +60,27 @@ HOLDINGS = StructType(
     ]
 )
 
+TRADES = StructType(
+    [
+        StructField("trade_id", LongType(), False),
+        StructField("holding_id", LongType(), False),
+        StructField("quantity_e8", LongType(), False),
+        StructField("price", DoubleType()),
+        StructField("traded_at", TimestampType(), False),
+    ]
+)
+
+WATCHLIST = StructType(
+    [
+        StructField("watch_id", LongType(), False),
+        StructField("customer_id", LongType()),
+        StructField("asset_id", StringType()),
+        StructField("rule", StringType(), False),
+        StructField("threshold", DoubleType()),
+        StructField("created_at", TimestampType(), False),
+    ]
+)
+
 PAGES = StructType(
     [
         StructField("page_id", LongType(), False),
@@ -123,6 +144,8 @@ TABLES = {
     "assets": ASSETS,
     "markets": MARKETS,
     "holdings": HOLDINGS,
+    "trades": TRADES,
+    "watchlist": WATCHLIST,
     "asset_pages": PAGES,
     "market_pages": PAGES,
 }
@@ -131,6 +154,8 @@ __all__ = [
     "ASSETS",
     "MARKETS",
     "HOLDINGS",
+    "TRADES",
+    "WATCHLIST",
     "PAGES",
     "ASSET_RECORD",
     "MARKET_RECORD",

@@ -49,6 +49,14 @@ def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdings")
 
 
+def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trades")
+
+
+def read_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "watchlist")
+
+
 def read_asset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_pages")
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["assets", "markets", "holdings", "asset_pages", "market_pages"]
+TABLES = ["assets", "markets", "holdings", "trades", "watchlist", "asset_pages", "market_pages"]
 
 
 def duckdb_rows(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
