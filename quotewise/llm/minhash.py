@@ -15,7 +15,10 @@ emit all pairs:
 2. nodes of one bucket that are still apart are compared only where a link
    is possible at all. Two sets share at most the shingles that either has
    in common with any other set, so a node whose own shingles are mostly
-   unique is ruled out without meeting its partners.
+   unique is ruled out without meeting its partners;
+3. of those, small buckets meet as pairs. The nodes of large ones are dealt
+   into blocks of bounded size, and two blocks with a bucket in common are
+   compared in one task, which returns at most one link per node.
 
 Each link is confirmed on the full sets.
 """
@@ -36,6 +39,10 @@ from quotewise.llm.textarrays import NOT_SPACE, mix, shingles, slices, word_hash
 
 REGISTERS = 128
 BAND_ROWS = 4
+#: Nodes of a bucket that still meet as pairs.
+PAIRED = 8
+#: Shingles of a block of nodes, each node counting for 500 more.
+BLOCK_ITEMS = 500_000
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = 0xD6E8FEB86659FD93
 
@@ -137,17 +144,24 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame
 
 
 def _still_apart(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a bucket, lie in different components and
-    may be similar enough, given how many of their shingles others have."""
+    """``band, node, component, n, most, c`` of nodes that share a bucket of ``c``
+    nodes with other components and may be similar enough to them, given
+    how many of their shingles (``most``) others have."""
     placed = met.select("band", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    open_rows = placed.join(mixed.select("band"), "band", "left_semi").checkpoint()
 
+    def mixed(rows: DataFrame) -> DataFrame:
+        several = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("c"))
+        return rows.join(several.where("lo <> hi").select("band", "c"), "band")
+
+    open_rows = mixed(placed).drop("c").checkpoint()
     items = sets.join(open_rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("items").alias("item"))
     common = items.groupBy("item").agg(F.count("*").alias("c")).where("c > 1").select("item")
     most = items.join(common, "item").groupBy("node").agg(F.count("*").alias("most"))
-    able = open_rows.join(most, "node").where(100 * F.col("most") >= percent * F.col("n")).checkpoint()
+    return mixed(open_rows.join(most, "node").where(100 * F.col("most") >= percent * F.col("n"))).checkpoint()
+
 
+def _pairs(able: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from small buckets."""
     x, y = able.alias("x"), able.alias("y")
     bound = F.least("x.most", "y.most")
     return (
@@ -158,6 +172,66 @@ def _still_apart(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
     )
 
 
+def shared_counts(items: np.ndarray, owner: np.ndarray, sets: int, dense: int = 64) -> np.ndarray:
+    """How many elements each two of ``sets`` sets share; ``owner`` ascends."""
+    shared = np.zeros((sets, sets), np.float32)
+    order = np.argsort(items, kind="stable")
+    new = np.concatenate([[True], items[order[1:]] != items[order[:-1]]])
+    count = np.diff(np.append(np.flatnonzero(new), len(items)))
+    held = np.repeat(count, count)
+    few = (held > 1) & (held <= dense)
+    column, row = np.cumsum(new)[few], owner[order[few]]
+    # Rare elements: every element with its next holder, the one after, and so on.
+    for apart in range(1, dense):
+        same = column[apart:] == column[:-apart]
+        if not same.any():
+            break
+        np.add.at(shared, (row[:-apart][same], row[apart:][same]), 1)
+    shared += shared.T
+    column, row = np.cumsum(new)[held > dense], owner[order[held > dense]]
+    names, column = np.unique(column, return_inverse=True)
+    for begin in range(0, len(names), 1024):
+        part = np.zeros((sets, 1024), np.float32)
+        some = (column >= begin) & (column < begin + 1024)
+        part[row[some], column[some] - begin] = 1
+        shared += part @ part.T
+    return shared
+
+
+def _block_links(nodes: pa.Table, percent: int) -> pa.Table:
+    """Links between the nodes of two blocks, one per node that has any: to the
+    first node of those that links connect it with."""
+    items = pa.concat_arrays(nodes.column("items").chunks)
+    size = np.diff(items.offsets.to_numpy())
+    node = nodes.column("node").to_numpy()
+    shared = shared_counts(items.flatten().to_numpy(), np.repeat(np.arange(len(node)), size), len(node))
+    linked = 100 * shared >= percent * (size[:, None] + size[None] - shared)
+    waiting, links = np.ones(len(node), bool), []
+    for first in range(len(node)):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        for i in reached:
+            more = np.flatnonzero(linked[i] & waiting)
+            waiting[more] = False
+            reached += more.tolist()
+        links += [(node[i], node[first]) for i in reached[1:]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _links_in_blocks(able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between nodes of large buckets. A node's block is part of its
+    largest bucket, so that most of its partners are in few blocks."""
+    home = able.groupBy("node").agg(F.max("n").alias("n"), F.max(F.struct("c", "band"))["band"].alias("home"))
+    parts = home.groupBy("home").agg(F.ceil(F.sum(F.col("n") + 500) / BLOCK_ITEMS).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
+    placed = home.join(parts, "home").select("node", block.alias("block")).checkpoint()
+    met = able.select("band", "node").join(placed, "node").select("band", "block").distinct()
+    pairs = met.toDF("band", "a").join(met.toDF("band", "b"), "band").where("a <= b").select(F.col("a").alias("left"), F.col("b").alias("right")).distinct()
+    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    members = placed.join(sets, "node").join(sides, "block").select("left", "right", "node", "items")
+    return members.groupBy("left", "right").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose full sets are similar enough."""
     shared = F.size(F.array_intersect("left_items", "right_items"))
@@ -203,7 +277,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     to_centre = met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = _confirmed(to_centre, sets, percent).checkpoint()
     apart = _still_apart(met, components(links, "a", "b"), sets, percent)
-    links = links.unionByName(_confirmed(apart, sets, percent)).checkpoint()
+    near = _confirmed(_pairs(apart.where(F.col("c") <= PAIRED), percent), sets, percent)
+    links = links.unionByName(near).unionByName(_links_in_blocks(apart.where(F.col("c") > PAIRED), sets, percent)).checkpoint()
 
     groups = components(links, "a", "b")
     firsts = nodes.select("node", "first_doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quotewise.llm.tables import stored
 from quotewise.llm.textarrays import NOT_SPACE, SpanHash, slices, word_spans
+from quotewise.operators.sequence import attach_per_key
 
 ORDER = 4
 #: a-z, then space, line feed, digit, capital, other letter, full stop or
@@ -142,12 +144,13 @@ def surprise_table(model: DataFrame) -> np.ndarray:
 
 def _score(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, data, offsets in slices(batch.column("text")):
+        rows, symbols, surprise = batch.column("row"), [], []
+        for _, _, data, offsets in slices(pc.struct_field(rows, "text")):
             grams, places = _grams(data, offsets)
-            total = np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])[places]
-            part = batch.slice(row, end - row)
-            columns = [*part.columns, pa.array(np.diff(places)), pa.array(np.diff(total))]
-            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "_symbols", "_surprise"])
+            symbols.append(np.diff(places))
+            surprise.append(np.diff(np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])[places]))
+        columns = [rows, pa.array(np.concatenate([*symbols, np.zeros(0, np.int64)])), pa.array(np.concatenate([*surprise, np.zeros(0)]))]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "symbols", "surprise"])
 
 
 def train(trusted: DataFrame) -> np.ndarray:
@@ -159,10 +162,10 @@ def train(trusted: DataFrame) -> np.ndarray:
 def perplexity(documents: DataFrame, table: np.ndarray) -> DataFrame:
     """The documents with their ``perplexity`` per symbol; null for texts
     without symbols."""
-    packed = documents.select("text", F.struct(*[F.col(c) for c in documents.columns if c != "perplexity"]).alias("row"))
-    schema = StructType([*packed.schema.fields, StructField("_symbols", LongType()), StructField("_surprise", DoubleType())])
+    packed = documents.select(F.struct(*[F.col(c) for c in documents.columns if c != "perplexity"]).alias("row"))
+    schema = StructType([*packed.schema.fields, StructField("symbols", LongType()), StructField("surprise", DoubleType())])
     scored = packed.mapInArrow(lambda it: _score(it, table), schema)
-    value = F.when(F.col("_symbols") > 0, F.exp(F.col("_surprise") / F.col("_symbols")))
+    value = F.when(F.col("symbols") > 0, F.exp(F.col("surprise") / F.col("symbols")))
     return scored.select("row.*", value.alias("perplexity"))
 
 
@@ -177,9 +180,10 @@ def judge(documents: DataFrame, trusted: DataFrame, quantile: float = 0.999, sla
     have no perplexity and are accepted; so is everything when nothing is
     trusted. Columns named like the new ones are replaced.
     """
-    table = train(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    scores = perplexity(documents.select("doc_id", "lang", "text"), table).select("doc_id", "lang", "perplexity")
-    known = stored(scores, "scores").join(trusted, "doc_id", "left_semi")
+    # Only ids are matched with texts: no text is shuffled for up to two million of them.
+    good = attach_per_key(documents.select("doc_id", "lang", "text"), trusted.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    table = train(good)
+    known = stored(perplexity(good, table).select("lang", "perplexity"), "scores")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("own")
     # One row per language, of which the world has some 8,000.
     by_language = F.broadcast(known.where("lang is not null").groupBy("lang").agg(limit).withColumnRenamed("lang", "_lang"))

@@ -290,3 +290,45 @@ def test_empty_tables(spark, docs):
     assert decontaminate.contaminated_documents(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
     assert toxicity.score(none, toxicity.train(none.selectExpr("text", "1 as toxic"))).count() == 0
+
+
+def test_near_duplicates_in_a_large_group(spark):
+    """Copies of one text, each with words of its own: most pairs are not links."""
+    r = random.Random(8)
+    base = _words(20, 120)
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for k in r.sample(range(120), r.choice([1, 2, 3, 4])):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    split = [t.lower().split() for t in texts]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in split]
+    group = list(range(len(sets)))
+    for a, s in enumerate(sets):
+        for b, t in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(s & t) >= 75 * len(s | t):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {row.doc_id: row.component_id for row in got} == dict(enumerate(group))
+
+
+def test_shared_counts():
+    r = np.random.default_rng(4)
+    sets = [np.unique(r.integers(0, 50, n)) for n in r.integers(1, 40, 30)]
+    owner = np.repeat(np.arange(30), [len(s) for s in sets])
+    for dense in (1, 5, 64):
+        got = minhash.shared_counts(np.concatenate(sets), owner, 30, dense)
+        assert all(got[i, j] == len(set(sets[i]) & set(sets[j])) for i in range(30) for j in range(30) if i != j)
+
+
+def test_pipeline_stages_keep_all_columns(spark, docs):
+    names = {"key": "own", "row": "_lang", "n": "_row"}
+    wide = docs.withColumnsRenamed(names).selectExpr("*", "doc_id as _id", "1.5 as perplexity", "'x' as n_removed")
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, wide, folder)
+        assert kept.columns == wide.columns
+        before = {(r.doc_id, r.own, r._lang, r._row, r._id, r.perplexity, r.n_removed) for r in wide.collect()}
+        assert {(r.doc_id, r.own, r._lang, r._row, r._id, r.perplexity, r.n_removed) for r in kept.collect()} <= before
