@@ -22,7 +22,7 @@ from quotewise.llm.textarrays import ALNUM, slices, text_buffer, word_hashes
 
 #: Benchmark items that are searched for at a time.
 ITEMS_PER_BLOCK = 5_000
-_SHARD_BYTES = 1 << 22
+_SHARD_BYTES = 1 << 20
 _POSITION_BITS = 26
 _SHARD = "rows binary, doc_ids binary, has_id binary, first binary, terms binary, counts binary, positions binary"
 

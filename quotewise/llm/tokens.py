@@ -21,7 +21,7 @@ import numpy as np
 from quotewise.llm.textarrays import SpanHash
 
 #: Chunks a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 _JOINED_BYTES = 1 << 16
 #: Slots of the table in which most chunks are found without a search.
 _SLOT_BITS = 20
@@ -30,7 +30,7 @@ _LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _SIGN[[ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 #: Bytes of text encoded at a time: longer slices repeat more of their chunks.
-TOKEN_SLICE = 1 << 22
+TOKEN_SLICE = 1 << 20
 
 
 class ChunkEncoder:
