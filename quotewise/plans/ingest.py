@@ -5,9 +5,9 @@ stored with its body. Only the newest fetch of each ``(run_id, start)``
 counts. A crawl loads whole or not at all: every counted page must decode to
 an object with the record array, and every record must carry a valid
 ``updated_at`` and ``created_at``. Failed crawls go to a quarantine with the
-first failed rule. Loaded rows get a reproducible ``snapshot_id`` and are
-committed crawl by crawl (see :func:`quotewise.sources.sinks.commit_crawls`),
-so a stopped run can simply be started again.
+first failed rule. Loaded rows get a reproducible ``snapshot_id`` and count all
+at once (see :mod:`quotewise.sources.loads`), so a stopped run can simply be
+started again, and a later fetch of a page replaces what its crawl had loaded.
 
 Validation runs on the record arrays with ``forall`` and the row expansion
 with ``posexplode``: one pass over the pages, no shuffle apart from choosing
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from quotewise.operators.snapshots import newest_row
-from quotewise.sources import schemas, sinks
+from quotewise.sources import loads, schemas, sinks
 from quotewise.sources.pages import (
     ASSET_FEED,
     MARKET_FEED,
@@ -110,7 +110,7 @@ def ingest_market_pages(pages: DataFrame) -> DataFrame:
 
 
 def stored_schema(kind: FeedKind) -> StructType:
-    """Schema of a crawl-partitioned snapshot table written by the ingest."""
+    """Schema of a snapshot table written by the ingest."""
     record = [
         f if f.name not in ("created_at", "updated_at") else StructField(f.name, schemas.ASSETS["updated_at"].dataType)
         for f in kind.record.fields
@@ -129,22 +129,38 @@ def stored_schema(kind: FeedKind) -> StructType:
     )
 
 
-def run_ingest(
-    pages: DataFrame, kind: FeedKind, target: str, quarantine_path: str | None = None, max_crawls: int | None = None
-) -> list[int]:
-    """Load every crawl of ``pages`` not yet in ``target``; failed crawls are
-    appended to ``quarantine_path`` with their reason. Safe to rerun: crawls
-    already committed are skipped. Returns the crawls committed now."""
-    rows, quarantine = load_crawls(pages, kind)
-    if quarantine_path is not None:
-        done = sinks.committed_crawls(pages.sparkSession, quarantine_path)
-        fresh = quarantine.where(~F.col("run_id").isin(done)) if done else quarantine
-        fresh.write.mode("append").partitionBy("run_id").parquet(quarantine_path)
-    return sinks.commit_crawls(rows, target, max_crawls=max_crawls)
+def changed_crawls(pages: DataFrame, target: str) -> DataFrame:
+    """``run_id`` and ``state`` of the crawls whose counted fetches are not those
+    that the table's log was decided on. No body is read for it."""
+    counted = counted_fetches(pages.select("run_id", "start", "fetched_at", "page_id"))
+    states = counted.groupBy("run_id").agg(F.bit_xor(F.xxhash64("start", "page_id")).alias("state"))
+    known = loads.crawl_log(pages.sparkSession, target).select("run_id", "state")
+    return states.join(known, ["run_id", "state"], "left_anti")
+
+
+def run_ingest(pages: DataFrame, kind: FeedKind, target: str, crawls: DataFrame | None = None) -> DataFrame:
+    """Decide every new or changed crawl of ``pages`` (of ``crawls``, if given):
+    load it, or refuse it with the first failed rule. Returns the log entries
+    written now. Safe to stop at any point and to run again."""
+    sinks.work_root(pages.sparkSession)
+    pending = changed_crawls(pages, target)
+    if crawls is not None:
+        pending = pending.join(crawls.select("run_id").distinct(), "run_id", "left_semi")
+    pending = pending.checkpoint()  # one row per crawl to load
+    if pending.isEmpty():
+        return pages.sparkSession.createDataFrame([], loads.LOG)
+    chosen = pages.join(pending, "run_id", "left_semi")
+    rows, _ = load_crawls(chosen, kind)
+    return loads.write_load(rows, crawl_verdicts(chosen, kind).join(pending, "run_id"), target)
 
 
 def read_ingested(spark: SparkSession, target: str, kind: FeedKind) -> DataFrame:
-    return sinks.read_crawl_table(spark, target, stored_schema(kind))
+    return loads.read_loaded(spark, target, stored_schema(kind))
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The crawls that were refused, with the first failed rule."""
+    return loads.crawl_log(spark, target).where("reason is not null").select("run_id", "run_ts", "n_pages", "reason")
 
 
 ASSET_COLUMNS = [
@@ -171,18 +187,18 @@ def market_page_records(pages: DataFrame) -> DataFrame:
 
 
 def ingest_asset_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all stored asset pages into a new crawl-partitioned table in
-    the session's work folder and read the loaded rows back."""
+    """Ingest all stored asset pages into a new table in the
+    session's work folder and read the loaded rows back."""
     target = sinks.fresh_path(spark, "assets")
-    run_ingest(read_asset_pages(spark, data_dir), ASSET_FEED, target, f"{target}-quarantine")
+    run_ingest(read_asset_pages(spark, data_dir), ASSET_FEED, target)
     return read_ingested(spark, target, ASSET_FEED).select(*ASSET_COLUMNS)
 
 
 def ingest_market_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all stored market pages into a new crawl-partitioned table in
-    the session's work folder and read the loaded rows back."""
+    """Ingest all stored market pages into a new table in the
+    session's work folder and read the loaded rows back."""
     target = sinks.fresh_path(spark, "markets")
-    run_ingest(read_market_pages(spark, data_dir), MARKET_FEED, target, f"{target}-quarantine")
+    run_ingest(read_market_pages(spark, data_dir), MARKET_FEED, target)
     return read_ingested(spark, target, MARKET_FEED).select(*MARKET_COLUMNS)
 
 

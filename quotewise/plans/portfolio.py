@@ -66,9 +66,11 @@ def markets_of_held_pairs(markets: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def quoted_holdings(markets: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Every holding with its pair's newest quote; unmatched holdings drop out."""
+    """Every holding with its pair's newest quote; unmatched holdings drop out.
+    The quotes, one per pair, go to the holdings, so that a pair which very
+    many customers hold does not gather them in one task."""
     quotes = latest_per_pair(markets_of_held_pairs(markets, holdings))
-    return held_pairs(holdings).join(quotes, PAIR, "inner")
+    return attach_per_key(held_pairs(holdings), quotes, PAIR)
 
 
 def holdings_latest_quote(markets: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -209,16 +211,14 @@ def holdings_unmatched(markets: DataFrame, holdings: DataFrame) -> DataFrame:
     ).distinct()
     h = holdings.withColumn("_ex", _loose("exchange_id")).withColumn("_base", _loose("asset_id"))
     keyed = h.where(F.col("exchange_id").isNotNull() & F.col("asset_id").isNotNull())
-    unmatched = keyed.join(
-        exact.withColumnRenamed("base_asset", "asset_id"), ["exchange_id", "asset_id"], "left_anti"
-    )
-    near = unmatched.join(loose, ["_ex", "_base"], "left_semi").withColumn("reason", F.lit("case_or_space"))
-    none = unmatched.join(loose, ["_ex", "_base"], "left_anti").withColumn("reason", F.lit("no_market"))
+    matched = attach_per_key(keyed, exact.select("exchange_id", F.col("base_asset").alias("asset_id"), F.lit(True).alias("_exact")), ["exchange_id", "asset_id"], "left")
+    near = attach_per_key(matched.where("_exact is null"), loose.withColumn("_near", F.lit(True)), ["_ex", "_base"], "left")
+    found = near.withColumn("reason", F.when(F.col("_near"), "case_or_space").otherwise("no_market"))
     nulls = h.where(F.col("exchange_id").isNull() | F.col("asset_id").isNull()).withColumn(
         "reason", F.lit("null_key")
     )
     cols = ["holding_id", "customer_id", "exchange_id", "asset_id", "reason"]
-    return near.select(cols).unionByName(none.select(cols)).unionByName(nulls.select(cols))
+    return found.select(cols).unionByName(nulls.select(cols))
 
 
 def customer_portfolio_allocation(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -251,7 +251,10 @@ def customer_portfolio_value_series(markets: DataFrame, holdings: DataFrame, as_
         markets_of_held_pairs(since_day_start(markets, as_of), holdings), [*PAIR, "hour_minute", "price"]
     )
     per_pair = day.groupBy(*PAIR, "hour_minute").agg(F.sum(usable("price")).alias("pair_sum"))
-    weighted = per_pair.join(held_pair_counts(holdings, ["customer_id"]), PAIR, "inner")
+    # Holders meet all labels of their pair as one row.
+    labels = per_pair.groupBy(*PAIR).agg(F.collect_list(F.struct("hour_minute", "pair_sum")).alias("labels"))
+    held = attach_per_key(held_pair_counts(holdings, ["customer_id"]), labels, PAIR)
+    weighted = held.select("customer_id", "n_held", F.inline("labels"))
     return sum_price_by_run(weighted, ["customer_id"])
 
 
@@ -327,7 +330,9 @@ def _carried_quotes(
 ) -> DataFrame:
     """:func:`carried_prices` with ``n_held``, the holdings naming the pair (per ``by``)."""
     filled = carried_prices(markets, holdings, start, step_micros, steps)
-    return filled.join(held_pair_counts(holdings, by), PAIR, "inner")
+    periods = filled.groupBy(*PAIR).agg(F.collect_list(F.struct("bucket", "price")).alias("periods"))
+    held = attach_per_key(held_pair_counts(holdings, by), periods, PAIR)
+    return held.select(*(by or []), *PAIR, "n_held", F.inline("periods"))
 
 
 def portfolio_value_carried_forward(markets: DataFrame, holdings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

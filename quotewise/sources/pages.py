@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quotewise.functions.timeutil import hour_minute_label
 from quotewise.sources import schemas
@@ -59,9 +59,15 @@ def valid_created_at(text: Column) -> Column:
 
 def decode_pages(pages: DataFrame, kind: FeedKind) -> DataFrame:
     """Each fetch with its decoded body as ``page`` (record array may be null).
-    A body must be one JSON object: single quotes and trailing text make it none."""
-    whole = F.when(F.col("body").rlike(r"\}\s*$"), F.col("body"))
-    return pages.withColumn("page", F.from_json(whole, kind.body, {"allowSingleQuotes": "false"}))
+
+    A body must be one JSON object and nothing else. The parser stops after the
+    first value it finds, so the body is read as the only element of a list
+    with a field behind it: text after the object keeps that field from being found.
+    """
+    frame = StructType([StructField("page", ArrayType(kind.body)), StructField("end", IntegerType())])
+    framed = F.from_json(F.concat(F.lit('{"page": ['), "body", F.lit('], "end": 1}')), frame, {"allowSingleQuotes": "false"})
+    whole = F.col("body").rlike(r"^\s*\{[\s\S]*\}\s*$") & F.col("_framed.end").isNotNull() & (F.size("_framed.page") == 1)
+    return pages.withColumn("_framed", framed).withColumn("page", F.when(whole, F.col("_framed.page")[0])).drop("_framed")
 
 
 def explode_records(decoded: DataFrame, kind: FeedKind) -> DataFrame:

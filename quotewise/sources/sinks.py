@@ -1,4 +1,4 @@
-"""Writing snapshot tables: appends, crawl-atomic commits and table swaps.
+"""Writing snapshot tables: appends and table swaps.
 
 Folders are handled through Hadoop's FileSystem API, the same layer Spark
 writes with, so the code works on HDFS, local disks and object stores that
@@ -13,8 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotewise.functions.timeutil import utc_date
 
@@ -88,65 +86,19 @@ def append_snapshots(
     """Append a batch of snapshots, with no upsert or deduplication.
 
     File formats are partitioned by UTC date so that day filters prune whole
-    folders; other formats (a connector, say) take ``options`` as given.
+    folders, and rows are brought together by date first: a date gets a few large
+    files, and a date with very many rows several writers. Other formats (a
+    connector, say) take ``options`` as given.
     """
-    writer = with_snapshot_date(df).write.format(format).mode("append").options(**options)
+    dated = with_snapshot_date(df)
+    if format in ("parquet", "orc", "json", "csv", "avro"):
+        dated = dated.hint("rebalance", *partition_by)
+    writer = dated.write.format(format).mode("append").options(**options)
     if format in ("parquet", "orc", "json", "csv", "avro"):
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
 
 
-def committed_crawls(spark: SparkSession, target: str, crawl_col: str = "run_id") -> list[int]:
-    """Crawls present in a crawl-partitioned table: its ``run_id=…`` folders."""
-    prefix = f"{crawl_col}="
-    return sorted(int(n[len(prefix):]) for n in list_subdirs(spark, target) if n.startswith(prefix))
-
-
-def commit_crawls(
-    rows: DataFrame,
-    target: str,
-    crawl_col: str = "run_id",
-    max_crawls: int | None = None,
-) -> list[int]:
-    """Add every crawl of ``rows`` not yet in ``target``, each atomically.
-
-    The table is partitioned by crawl, then by UTC date. Pending crawls are
-    written in one Spark job to a staging folder inside the table whose name
-    starts with ``_``, which readers skip; each crawl's folder is then moved
-    into place with one rename. A stop at any point leaves every crawl either
-    fully present or absent, and a rerun skips the crawls already present.
-    ``max_crawls`` bounds the crawls committed by this call. Returns the
-    crawls committed by this call.
-    """
-    spark = rows.sparkSession
-    done = committed_crawls(spark, target, crawl_col)
-    pending = rows.where(~F.col(crawl_col).isin(done)) if done else rows
-    if max_crawls is not None:
-        # The crawl ids are one value per crawl: small metadata, not rows.
-        ids = sorted(r[0] for r in pending.select(crawl_col).distinct().collect())[: int(max_crawls)]
-        pending = pending.where(F.col(crawl_col).isin(ids)) if ids else pending.limit(0)
-    staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    with_snapshot_date(pending).write.mode("overwrite").partitionBy(crawl_col, "snapshot_date").parquet(staging)
-    committed = []
-    prefix = f"{crawl_col}="
-    for name in sorted(list_subdirs(spark, staging)):
-        if not name.startswith(prefix):
-            continue
-        dst = f"{target.rstrip('/')}/{name}"
-        if not path_exists(spark, dst) and rename(spark, f"{staging}/{name}", dst):
-            committed.append(int(name[len(prefix):]))
-    remove_own(spark, staging)
-    return committed
-
-
-def read_crawl_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """Read a crawl-partitioned table with its declared schema (partition
-    columns ``run_id`` and ``snapshot_date`` included in ``schema``)."""
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target)
-
-
 def recover_table(spark: SparkSession, target: str) -> bool:
     """Undo a swap interrupted between its two renames.
 

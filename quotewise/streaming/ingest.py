@@ -1,17 +1,14 @@
 """Continuous ingest of feed page fetches as they land.
 
-Each micro-batch appends its raw fetches to a landing table partitioned by
-crawl, then decides the crawls it touched: a crawl is decided once its last
-page has arrived (a page whose ``next`` cursor is not all digits) and all of
-its counted pages pass the checks; such a crawl is committed with the batch
-ingest's crawl-atomic commit. A crawl that does not load yet may still be
-repaired by a later refetch, so it stays open. :func:`settle_crawls`
-decides every remaining crawl at the end of a stream: loadable ones are
-committed, the rest quarantined with their reason.
-
-Replays are harmless: landing rows are read back deduplicated by
-``page_id``, committed crawls are skipped, and quarantine entries are
-written once per crawl.
+Each micro-batch appends its raw fetches to a landing table and then runs the
+batch ingest over the crawls it touched. A crawl waits until its last page (one
+whose ``next`` cursor is not all digits) has arrived. From then on every later
+fetch of one of its pages replaces the crawl's rows, or removes them if it no longer
+passes. :func:`settle_crawls` decides the crawls that still wait at the
+end of a stream.
+
+Replays are harmless: landed rows are read once per ``page_id``, and a crawl whose
+counted fetches have not changed is left alone.
 """
 
 from __future__ import annotations
@@ -19,18 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
+from quotewise.functions.timeutil import utc_date
 from quotewise.plans import ingest
-from quotewise.sources import schemas, sinks
+from quotewise.sources import loads, schemas, sinks
 from quotewise.sources.pages import NEXT_CURSOR_PATTERN, FeedKind, decode_pages
 
 
-def read_landing(spark: SparkSession, landing: str, run_ids: list[int] | None = None) -> DataFrame:
-    """Landed fetches, one row per ``page_id``, optionally for some crawls only."""
-    pages = spark.read.schema(schemas.PAGES).parquet(landing)
-    if run_ids is not None:
-        pages = pages.where(F.col("run_id").isin(run_ids))
-    return pages.dropDuplicates(["page_id"])
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed fetches, stored by the date of their crawl (``crawl_date``)."""
+    stored = StructType([*schemas.PAGES.fields, StructField("crawl_date", DateType())])
+    return spark.read.schema(stored).parquet(landing)
 
 
 def finished_crawls(pages: DataFrame, kind: FeedKind) -> DataFrame:
@@ -42,30 +39,16 @@ def finished_crawls(pages: DataFrame, kind: FeedKind) -> DataFrame:
     return counted.where(last_page).select("run_id").distinct()
 
 
-def decide_crawls(
-    spark: SparkSession,
-    landing: str,
-    kind: FeedKind,
-    target: str,
-    quarantine: str,
-    run_ids: list[int] | None,
-    settle: bool = False,
-) -> list[int]:
-    """Commit the loadable crawls among ``run_ids`` (all landed crawls when
-    None) that are finished, or all of them when ``settle``; when settling,
-    quarantine the crawls that do not load. Returns the committed crawls."""
-    if not sinks.path_exists(spark, landing):
-        return []
-    pages = read_landing(spark, landing, run_ids)
-    rows, failed = ingest.load_crawls(pages, kind)
-    if not settle:
-        rows = rows.join(finished_crawls(pages, kind), "run_id", "left_semi")
-    committed = sinks.commit_crawls(rows, target)
-    if settle:
-        done = sinks.committed_crawls(spark, quarantine)
-        fresh = failed.where(~F.col("run_id").isin(done)) if done else failed
-        fresh.write.mode("append").partitionBy("run_id").parquet(quarantine)
-    return committed
+def ingest_touched(fetches: DataFrame, landing: str, kind: FeedKind, target: str) -> None:
+    """Run the ingest over the crawls of ``fetches``: those that are finished, and
+    those that the table has decided before. Only their dates are read."""
+    spark = fetches.sparkSession
+    touched = fetches.select("run_id").distinct()
+    first, last = fetches.agg(F.min(utc_date("run_ts")), F.max(utc_date("run_ts"))).first()
+    landed = read_landing(spark, landing).where(F.col("crawl_date").between(F.lit(first), F.lit(last)))
+    pages = landed.join(touched, "run_id", "left_semi").dropDuplicates(["page_id"])
+    ready = finished_crawls(pages, kind).unionByName(loads.crawl_log(spark, target).select("run_id"))
+    ingest.run_ingest(pages, kind, target, ready)
 
 
 def start_page_ingest(
@@ -74,7 +57,6 @@ def start_page_ingest(
     kind: FeedKind,
     landing: str,
     target: str,
-    quarantine: str,
     checkpoint: str,
     available_now: bool = True,
     max_files: int | None = None,
@@ -86,18 +68,16 @@ def start_page_ingest(
     stream = reader.parquet(source)
 
     def batch(fetches: DataFrame, batch_id: int) -> None:
-        session = fetches.sparkSession
-        fetches.write.mode("append").partitionBy("run_id").parquet(landing)
-        # One value per crawl touched by the batch: small metadata.
-        touched = [r[0] for r in fetches.select("run_id").distinct().collect()]
-        if touched:
-            decide_crawls(session, landing, kind, target, quarantine, touched)
+        if not fetches.isEmpty():
+            fetches.withColumn("crawl_date", utc_date("run_ts")).write.mode("append").partitionBy("crawl_date").parquet(landing)
+            ingest_touched(fetches, landing, kind, target)
 
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def settle_crawls(spark: SparkSession, landing: str, kind: FeedKind, target: str, quarantine: str) -> list[int]:
+def settle_crawls(spark: SparkSession, landing: str, kind: FeedKind, target: str) -> None:
     """Decide every landed crawl: the end-of-stream step."""
-    return decide_crawls(spark, landing, kind, target, quarantine, None, settle=True)
+    if sinks.path_exists(spark, landing):
+        ingest.run_ingest(read_landing(spark, landing).drop("crawl_date").dropDuplicates(["page_id"]), kind, target)

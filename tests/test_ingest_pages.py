@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotewise.plans import ingest
 from quotewise.sources import schemas, sinks
-from quotewise.sources.pages import ASSET_FEED, MARKET_FEED
+from quotewise.sources.pages import ASSET_FEED, MARKET_FEED, decode_pages
 
 T = dt.datetime(2024, 1, 30, 9, 5, tzinfo=dt.timezone.utc)
 
@@ -100,20 +100,39 @@ def test_page_records_cursor_facts(spark, pages):
 
 def test_resume_after_stop_commits_each_crawl_once(spark, pages, scratch_dir):
     target = f"{scratch_dir}/assets"
-    # A run stopped while writing: a partial staging folder inside the table.
-    stale = f"{target}/_staging/{uuid.uuid4().hex}/run_id=8/snapshot_date=2024-01-30"
-    spark.createDataFrame([("x",)], "junk string").write.parquet(stale)
     assert ingest.read_ingested(spark, target, ASSET_FEED).count() == 0
-    first = ingest.run_ingest(pages, ASSET_FEED, target, max_crawls=1)
-    assert first == [1]
-    rest = ingest.run_ingest(pages, ASSET_FEED, target)
-    assert sorted(rest) == [2, 8]
-    assert ingest.run_ingest(pages, ASSET_FEED, target) == []
-    once, _ = ingest.load_crawls(pages, ASSET_FEED)
+    # A load that stopped after its rows were written and before they were logged.
+    rows, _ = ingest.load_crawls(pages, ASSET_FEED)
+    sinks.append_snapshots(rows.withColumn("load_id", F.lit("stopped")), target)
+    assert ingest.read_ingested(spark, target, ASSET_FEED).count() == 0
+
+    def run(some) -> dict:
+        return {r.run_id: r.reason for r in ingest.run_ingest(some, ASSET_FEED, target).collect()}
+
+    assert run(pages.where("run_id = 1")) == {1: None}
+    rest = run(pages)
+    assert {k for k, reason in rest.items() if reason is None} == {2, 8} and 1 not in rest
+    assert run(pages) == {}
     stored = ingest.read_ingested(spark, target, ASSET_FEED)
     cols = ["run_id", "start", "position", "asset_id", "price", "updated_at", "snapshot_id"]
-    assert sorted(stored.select(cols).collect()) == sorted(once.select(cols).collect())
-    assert sinks.committed_crawls(spark, target) == [1, 2, 8]
+    assert sorted(stored.select(cols).collect()) == sorted(rows.select(cols).collect())
+    assert {r.run_id: r.reason for r in ingest.read_quarantine(spark, target).collect()} == {k: v for k, v in rest.items() if v}
+    assert all(name.startswith("snapshot_date=") for name in sinks.list_subdirs(spark, target))
+
+
+def test_a_later_fetch_replaces_removes_or_loads_a_crawl(spark, pages, scratch_dir):
+    target = f"{scratch_dir}/assets"
+    ingest.run_ingest(pages, ASSET_FEED, target)
+    # Fetched again: crawl 2 now fails, crawl 8 has another record, crawl 7 is repaired.
+    later = [(2, "<html>"), (8, body([record("NEW")], "")), (7, body([record("KKK")], ""))]
+    again = spark.createDataFrame(
+        [(900 + i, run, dt.datetime(2024, 1, 30, 9, 5), "0", dt.datetime(2024, 2, 1), text) for i, (run, text) in enumerate(later)], schemas.PAGES
+    )
+    ingest.run_ingest(pages.unionByName(again), ASSET_FEED, target)
+    found = {(r.run_id, r.asset_id) for r in ingest.read_ingested(spark, target, ASSET_FEED).collect()}
+    assert {f for f in found if f[0] != 1} == {(8, "NEW"), (7, "KKK")}
+    whole, _ = ingest.load_crawls(pages.unionByName(again), ASSET_FEED)
+    assert found == {(r.run_id, r.asset_id) for r in whole.collect()}
 
 
 def test_market_rows_carry_the_crawl_label(spark):
@@ -184,3 +203,12 @@ def test_compaction_touches_only_partitions_with_copies(spark, scratch_dir):
     assert sinks.rename(spark, f"{path}/snapshot_date=2024-01-03", f"{path}/_retired/x/snapshot_date=2024-01-03")
     assert maintenance.compact_snapshots(spark, path) == []
     assert sorted(r.snapshot_id for r in maintenance.read_snapshot_table(spark, path).collect()) == [1, 2, 3, 4]
+
+
+def test_a_body_is_one_json_object_and_nothing_else(spark):
+    """Bodies made up for this test: a good page, then the same with text around it."""
+    good = '{"assets": [{"asset_id": "AB", "price": 1}], "next": ""}'
+    bodies = [good, f" {good}\n", good + '{"assets": 1}', good + " junk }", good[:-1], f"[{good}]", f"{good}, {good}", good + "]", "{}", "", "x" + good]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
+    found = decode_pages(pages, ASSET_FEED).where("page.assets is not null").select("page_id").collect()
+    assert sorted(r.page_id for r in found) == [0, 1]
