@@ -66,7 +66,7 @@ def crawl_verdicts(pages: DataFrame, kind: FeedKind) -> DataFrame:
     rank = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in REASONS]), F.col("_reason")) - 1, F.lit(len(REASONS)))
     verdicts = checked.groupBy("run_id").agg(
         F.min(rank).alias("_rank"),
-        F.first("run_ts").alias("run_ts"),
+        F.min("run_ts").alias("run_ts"),
         F.count("*").alias("n_pages"),
     )
     reason = F.element_at(F.array(*[F.lit(r) for r in REASONS], F.lit(None).cast("string")), (F.col("_rank") + 1).cast("int"))

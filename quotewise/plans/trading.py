@@ -16,8 +16,9 @@ from quotewise.functions.predicates import is_finite, usable
 from quotewise.functions.timeutil import MICROS_PER_DAY, as_date, utc_date, utc_midnight
 from quotewise.operators.ranges import cut_points, match_ranges, with_chunk
 from quotewise.operators.sequence import attach_per_key, co_partitioned
+from quotewise.plans.market_index import market_index
 from quotewise.plans.portfolio import DEFAULT_AS_OF, DEFAULT_FROM, DEFAULT_TO, PAIR, carried_prices
-from quotewise.sources.tables import read_holdings, read_markets, read_trades
+from quotewise.sources.tables import read_assets, read_holdings, read_markets, read_trades
 
 E8 = 100_000_000
 #: Days whose losses are added up in one row.
@@ -125,30 +126,34 @@ def _owned(trades: DataFrame, holdings: DataFrame) -> DataFrame:
     return attach_per_key(trades, owner, ["holding_id"])
 
 
-def customer_daily_profit(trades: DataFrame, holdings: DataFrame, markets: DataFrame, from_date=DEFAULT_FROM, to_date=DEFAULT_TO) -> DataFrame:
-    """Value of every customer's coins at the end of each day, the money paid in
-    that day (taken out, if negative), and the profit apart from it.
+def _daily_coins(trades: DataFrame, holdings: DataFrame, first: dt.date, days: int, who: list[str]) -> DataFrame:
+    """``coins`` at the end of each of ``days`` days (``bucket``, from the first trade
+    on) and the money ``paid`` that day, by ``who``.
 
-    Trades are summed per customer, pair and day before anything else, so a
-    busy holding costs one row a day; null customer ids form one customer.
+    Trades are summed by day before anything else, so a busy holding costs one row a day.
     """
-    first, days = as_date(from_date), (as_date(to_date) - as_date(from_date)).days + 1
-    who = ["customer_id", *PAIR]
-    past = trades.where(F.col("traded_at") < utc_midnight(as_date(to_date) + dt.timedelta(days=1)))
+    past = trades.where(F.col("traded_at") < utc_midnight(first + dt.timedelta(days=days)))
     bucket = F.greatest(F.lit(-1), F.datediff(utc_date("traded_at"), F.lit(first)))
     paid = F.when(bucket >= 0, F.col("quantity_e8") / E8 * usable("price"))
     moves = _owned(past, holdings).groupBy(*who, bucket.alias("bucket")).agg(
         F.sum(F.col("quantity_e8").cast("decimal(19,0)")).alias("moved"), F.coalesce(F.sum(paid), F.lit(0.0)).alias("paid")
     )
-    # Each pair's coins on each day: what came by the day before stays.
-    day = F.col("days.bucket")
     listed = moves.groupBy(*who).agg(F.array_sort(F.collect_list(F.struct("bucket", "moved", "paid"))).alias("moves"))
     every_day = F.sequence(F.greatest(F.col("moves")[0]["bucket"], F.lit(0)), F.lit(days - 1))
-    coins = listed.select(*who, F.posexplode(F.transform(every_day, lambda d: F.struct(
+    none = F.lit(0).cast("decimal(38,0)")
+    return listed.select(*who, F.inline(F.transform(every_day, lambda d: F.struct(
         d.alias("bucket"),
-        F.aggregate("moves", F.lit(0).cast("decimal(38,0)"), lambda a, m: F.when(m["bucket"] <= d, (a + m["moved"]).cast("decimal(38,0)")).otherwise(a)).alias("coins"),
+        F.aggregate("moves", none, lambda a, m: F.when(m["bucket"] <= d, (a + m["moved"]).cast("decimal(38,0)")).otherwise(a)).alias("coins"),
         F.aggregate("moves", F.lit(0.0), lambda a, m: F.when(m["bucket"] == d, a + m["paid"]).otherwise(a)).alias("paid"),
-    ))).alias("place", "days")).select(*who, day.alias("bucket"), "days.coins", "days.paid")
+    ))))
+
+
+def customer_daily_profit(trades: DataFrame, holdings: DataFrame, markets: DataFrame, from_date=DEFAULT_FROM, to_date=DEFAULT_TO) -> DataFrame:
+    """Value of every customer's coins at the end of each day, the money paid in
+    that day (taken out, if negative), and the profit apart from it. Null
+    customer ids form one customer."""
+    first, days = as_date(from_date), (as_date(to_date) - as_date(from_date)).days + 1
+    coins = _daily_coins(trades, holdings, first, days, ["customer_id", *PAIR])
     priced = attach_per_key(coins, carried_prices(markets, holdings, first, MICROS_PER_DAY, days), [*PAIR, "bucket"], "left")
     daily = priced.groupBy("customer_id", "bucket").agg(
         F.coalesce(F.sum(F.col("coins").cast("double") / E8 * F.col("price")), F.lit(0.0)).alias("value"), F.sum("paid").alias("net_paid")
@@ -196,6 +201,30 @@ def customer_value_at_risk(
     )
 
 
+def customer_market_comparison(
+    trades: DataFrame, holdings: DataFrame, markets: DataFrame, assets: DataFrame, from_date=DEFAULT_FROM, to_date=DEFAULT_TO
+) -> DataFrame:
+    """How much each customer's coins grew, and how much the market index grew on
+    the same days. A day's growth compares the prices of the coins held when it
+    began, so money paid in or taken out has no part in it."""
+    first, days = as_date(from_date), (as_date(to_date) - as_date(from_date)).days + 1
+    coins = _daily_coins(trades, holdings, first, days, ["holding_id", "customer_id", *PAIR]).where("coins > 0")
+    prices = carried_prices(markets, holdings, first, MICROS_PER_DAY, days, is_finite("price") & (F.col("price") > 0))
+    after = F.lead("price").over(Window.partitionBy(*PAIR).orderBy("bucket"))
+    moves = prices.withColumn("after", after).where("price is not null and after is not null")
+    held = attach_per_key(coins, moves, [*PAIR, "bucket"])
+    amount = F.col("coins").cast("double")
+    growth = held.groupBy("customer_id", "bucket").agg((F.sum(amount * F.col("after")) / F.sum(amount * F.col("price"))).alias("growth"))
+    index = market_index(assets, from_date=from_date, to_date=to_date)
+    order = Window.orderBy("index_date")  # one row per day
+    market = index.select(
+        F.datediff("index_date", F.lit(first)).alias("bucket"), (F.lead("index_value").over(order) / F.col("index_value")).alias("market")
+    )
+    return growth.join(F.broadcast(market), "bucket").groupBy("customer_id").agg(
+        F.count("*").alias("n_days"), F.product("growth").alias("portfolio_growth"), F.product("market").alias("market_growth")
+    )
+
+
 # Jobs over a folder of stored tables, with the defaults above.
 
 
@@ -217,3 +246,7 @@ def customer_daily_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_value_at_risk(*_tables(spark, data_dir))
+
+
+def customer_market_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_market_comparison(*_tables(spark, data_dir), read_assets(spark, data_dir))

@@ -212,3 +212,37 @@ def test_a_body_is_one_json_object_and_nothing_else(spark):
     pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
     found = decode_pages(pages, ASSET_FEED).where("page.assets is not null").select("page_id").collect()
     assert sorted(r.page_id for r in found) == [0, 1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_digest(spark, folder):
+    from quotewise.plans import digest, result_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_root
+
+    sql = f"""
+    WITH a AS ({result_sql("ingest_asset_pages")}), m AS ({result_sql("ingest_market_pages")}),
+    crawls AS (
+      SELECT 'a' AS feed, run_id, CAST(timezone('UTC', min(run_ts)) AS DATE) AS d, run_id IN (SELECT run_id FROM a) AS ok FROM asset_pages GROUP BY run_id
+      UNION ALL SELECT 'm', run_id, CAST(timezone('UTC', min(run_ts)) AS DATE), run_id IN (SELECT run_id FROM m) FROM market_pages GROUP BY run_id
+    ),
+    falls AS (
+      SELECT d, asset_id, change_24h FROM a JOIN crawls c ON c.feed = 'a' AND c.run_id = a.run_id WHERE asset_id IS NOT NULL AND change_24h < 0 AND isfinite(change_24h)
+      QUALIFY row_number() OVER (PARTITION BY d ORDER BY change_24h, asset_id) = 1
+    ),
+    gaps AS (
+      SELECT d, asset_id, max(price) - min(price) AS gap FROM a JOIN crawls c ON c.feed = 'a' AND c.run_id = a.run_id
+      WHERE asset_id IS NOT NULL AND isfinite(price) GROUP BY d, asset_id QUALIFY row_number() OVER (PARTITION BY d ORDER BY gap DESC, asset_id) = 1
+    ),
+    quotes AS (
+      SELECT d, exchange_id, base_asset, price FROM m JOIN crawls c ON c.feed = 'm' AND c.run_id = m.run_id WHERE isfinite(price)
+      QUALIFY row_number() OVER (PARTITION BY d, exchange_id, base_asset ORDER BY updated_at DESC, symbol NULLS LAST, price DESC) = 1
+    ),
+    worth AS (SELECT d, sum(price) AS v FROM holdings h JOIN quotes q ON q.exchange_id = h.exchange_id AND q.base_asset = h.asset_id GROUP BY d)
+    SELECT c.d AS digest_date, count(*) FILTER (WHERE ok AND feed = 'a') AS asset_crawls, count(*) FILTER (WHERE ok AND feed = 'm') AS market_crawls,
+           count(*) FILTER (WHERE NOT ok) AS failed_crawls, any_value(f.asset_id) AS decliner_id, any_value(f.change_24h) AS decliner_change,
+           any_value(g.asset_id) AS widest_id, any_value(g.gap) AS price_gap, coalesce(any_value(w.v), 0) AS portfolio_value
+    FROM crawls c LEFT JOIN falls f ON f.d = c.d LEFT JOIN gaps g ON g.d = c.d LEFT JOIN worth w ON w.d = c.d GROUP BY c.d
+    """
+    data_dir = str(data_root() / folder)
+    assert_same_rows(digest.daily_digest_from_pages_job(spark, data_dir), data_dir, sql)
