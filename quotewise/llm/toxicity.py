@@ -32,6 +32,8 @@ SPAN = 5
 LANDMARKS = 600
 #: Clean words of the first training round; later ones add those taken for toxic.
 FIRST_CLEAN = 8_000
+#: Words that are turned into numbers at a time.
+BLOCK_WORDS = 250
 _SPACE, _NONE, _SYMBOLS = 30, 31, 32
 #: a-z; four classes for the bytes of other letters; space; no letter.
 _LETTER = np.full(256, _NONE, np.uint8)
@@ -98,12 +100,17 @@ def _features(words: list[str]) -> np.ndarray:
 
 
 def _machine(x: np.ndarray, y: np.ndarray, importance: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss."""
+    """Weights of a linear support vector machine with squared hinge loss. The
+    normal equations are added up over blocks of rows, never copied whole."""
     w = np.zeros(x.shape[1])
     for _ in range(50):
-        active = y * (x @ w) < 1
-        xa, ia = x[active], importance[active]
-        new = np.linalg.solve(xa.T @ (xa * ia[:, None]) + ridge * np.eye(len(w)), xa.T @ (ia * y[active]))
+        left, right = ridge * np.eye(len(w)), np.zeros(len(w))
+        for i in range(0, len(x), BLOCK_WORDS):
+            part, side, weight = x[i : i + BLOCK_WORDS].astype(np.float64), y[i : i + BLOCK_WORDS], importance[i : i + BLOCK_WORDS]
+            weight = np.where(side * (part @ w) < 1, weight, 0.0)
+            left += part.T @ (part * weight[:, None])
+            right += part.T @ (weight * side)
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = (w + new) / 2
@@ -114,22 +121,24 @@ def _fit_words(toxic: list[str], clean: list[str], hard_rounds: int = 6) -> Toxi
     """Train on the toxic words and a first part of the clean ones, then again
     with the clean words that came out as most toxic."""
     landmarks = _features([*toxic[: LANDMARKS // 2], *clean[: LANDMARKS // 2]])
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6
-    project = landmarks.T @ (vectors[:, good] / np.sqrt(values[good]))
+    project = landmarks.T @ (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
+    del landmarks
 
     def mapped(words: list[str]) -> np.ndarray:
-        parts = [_features(words[i : i + 500]) @ project for i in range(0, len(words), 500)]
-        return np.column_stack([np.concatenate(parts), np.ones(len(words))])
+        parts = [_features(words[i : i + BLOCK_WORDS]) @ project for i in range(0, len(words), BLOCK_WORDS)]
+        return np.column_stack([np.concatenate(parts), np.ones(len(words), np.float32)])
 
-    bad, fine = mapped(toxic), mapped(clean[:FIRST_CLEAN])
-    data, offsets = text_buffer(pa.array(clean))
+    bad, rows = len(toxic), mapped([*toxic, *clean[:FIRST_CLEAN]])
+    column = pa.array(clean)
     for _ in range(hard_rounds + 1):
-        y = np.repeat([1.0, -1.0], [len(bad), len(fine)])
-        w = _machine(np.concatenate([bad, fine]), y, np.where(y > 0, 1 / len(bad), 10 / len(fine)))
-        model = ToxicityModel(project @ w[:-1], float(w[-1]))
-        worst = np.argsort(-model.margins(data, offsets))[:FIRST_CLEAN // 4]
-        fine = np.concatenate([fine, mapped([clean[i] for i in worst])])
+        y = np.repeat([1.0, -1.0], [bad, len(rows) - bad])
+        w = _machine(rows, y, np.where(y > 0, 1 / bad, 10 / (len(rows) - bad)))
+        model = ToxicityModel(project @ w[:-1].astype(np.float32), float(w[-1]))
+        margins = np.concatenate([model.margins(data, offsets) for _, _, data, offsets in slices(column)])
+        worst = np.argsort(-margins)[: FIRST_CLEAN // 4]
+        rows = np.concatenate([rows, mapped([clean[i] for i in worst])])
     return model
 
 
@@ -164,10 +173,9 @@ def _measure(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterato
         yield pa.RecordBatch.from_arrays(columns, [*(batch.schema.names[i] for i in rest), "margin"])
 
 
-def train(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 100_000) -> ToxicityModel:
+def train(labelled: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """A model from ``text, toxic``. At most about ``most_rows`` rows, chosen
-    by the hash of their text, and ``most_words`` words of clean rows are
-    learned from. Rows with a null text or label are left out. Without both
+    by the hash of their text, are learned from, with all their words. Rows with a null text or label are left out. Without both
     kinds of label every text scores the share of toxic rows."""
     rows = labelled.where("text is not null and toxic is not null").select("text", "toxic")
     n = max(rows.count(), 1)
@@ -186,7 +194,7 @@ def train(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 100_00
     scored = stored(counts.withColumn("lift", lift), "words")
     suspects = scored.where("lift > 20 and bad > 2").select("word", "rows").toArrow()
     toxic = _explaining({w: set(r) for w, r in zip(suspects["word"].to_pylist(), suspects["rows"].to_pylist())})
-    clean = [r["word"] for r in scored.where("lift < 3 and good > 0").orderBy(F.xxhash64("word")).select("word").limit(most_words).collect()]
+    clean = scored.where("lift < 3 and good > 0").orderBy(F.xxhash64("word")).select("word").toArrow()["word"].to_pylist()
     if not toxic or not clean:
         return flat
     model = _fit_words(toxic, clean)
