@@ -1,14 +1,14 @@
-"""Table maintenance: compacting copies out of a snapshot table, and keyed
-current-state tables merged from snapshot batches.
+"""Table maintenance: taking copies out of a snapshot table, thinning out old
+market snapshots, and keyed current-state tables merged from snapshot batches.
 
-Both write complete new data first and then put it in place by renames
-(partition folders for compaction, the whole table for current state), so
-a reader never sees a half-written partition or table and a rerun after a
-stop starts from a whole one.
+All write complete new data first and then put it in place at once, so a
+reader never sees a half-written table and a rerun after a stop starts from a
+whole one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from quotewise.sources import schemas, sinks
+from quotewise.functions.predicates import is_number
+from quotewise.functions.timeutil import utc_date, utc_midnight
+from quotewise.sources import schemas, sinks, versions
+
+#: Market snapshots before this day are thinned out.
+DEFAULT_KEEP_FROM = dt.date(2024, 1, 24)
 
 CURRENT_ASSET_COLUMNS = ["asset_id", "snapshot_id", "name", "price", "change_1h", "change_24h", "status", "updated_at"]
 CURRENT_MARKET_COLUMNS = [
@@ -25,65 +30,57 @@ CURRENT_MARKET_COLUMNS = [
 ]
 
 
-def stored_assets_schema() -> StructType:
-    """The date-partitioned asset table: snapshot columns plus ``snapshot_date``."""
-    return StructType([*schemas.ASSETS.fields, StructField("snapshot_date", DateType())])
+def stored_schema(snapshots: StructType) -> StructType:
+    """A date-partitioned snapshot table: snapshot columns plus ``snapshot_date``."""
+    return StructType([*snapshots.fields, StructField("snapshot_date", DateType())])
+
 
+def read_snapshot_table(spark: SparkSession, path: str, snapshots: StructType = schemas.ASSETS) -> DataFrame:
+    return spark.read.schema(stored_schema(snapshots)).parquet(versions.current_path(spark, path))
 
-def read_snapshot_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    return spark.read.schema(schema or stored_assets_schema()).parquet(path)
 
+def compact_snapshots(spark: SparkSession, path: str, snapshots: StructType = schemas.ASSETS) -> bool:
+    """Rewrite a snapshot table with one row per snapshot id.
 
-def _restore_partitions(spark: SparkSession, path: str) -> None:
-    """Move back retired partitions whose replacement never arrived (a stop
-    between the two renames of a partition swap)."""
-    retired_root = f"{path.rstrip('/')}/_retired"
-    for run in sinks.list_subdirs(spark, retired_root):
-        for name in sinks.list_subdirs(spark, f"{retired_root}/{run}"):
-            live = f"{path.rstrip('/')}/{name}"
-            if not sinks.path_exists(spark, live):
-                sinks.rename(spark, f"{retired_root}/{run}/{name}", live)
+    A table without copies is left as it is; returns whether there were any.
+    """
+    table = read_snapshot_table(spark, path, snapshots)
+    copies = F.count("*") - F.count_distinct("snapshot_id")
+    if table.groupBy("snapshot_date").agg(copies.alias("copies")).where("copies > 0").isEmpty():
+        return False
+    versions.replace_rows(table.distinct(), path)
+    return True
 
 
-def compact_snapshots(spark: SparkSession, path: str, schema: StructType | None = None) -> list[str]:
-    """Rewrite the date partitions of a snapshot table that hold copies, with
-    one row per snapshot id; other partitions are not touched.
+def thin_market_history(markets: DataFrame, keep_from: dt.date | str = DEFAULT_KEEP_FROM) -> DataFrame:
+    """The market snapshots that are worth keeping, one row per snapshot id.
 
-    Dates with copies come from one grouped count (a row per date). Their
-    deduplicated rows are written to a hidden staging folder inside the
-    table, then each partition folder is swapped in by two renames; the
-    replaced folder moves to the hidden ``_retired`` folder for its owner to
-    remove. Readers see each partition whole, old or new. A rerun first
-    restores any partition a stop left missing, and finds nothing to do once
-    no copies remain. Returns the rewritten partition folders.
+    Snapshots since ``keep_from``, and those without a time, all stay. Of each
+    earlier UTC date a market keeps the rows with its first, last, highest and
+    lowest price, so its daily open, high, low and close do not change. Earlier
+    snapshots without a price go.
     """
-    _restore_partitions(spark, path)
-    table = read_snapshot_table(spark, path, schema)
-    per_date = table.groupBy("snapshot_date").agg(
-        (F.count("*") - F.count_distinct("snapshot_id")).alias("copies")
+    since = utc_midnight(keep_from)
+    recent = markets.where(F.col("updated_at").isNull() | (F.col("updated_at") >= since)).distinct()
+    row = F.struct(*markets.columns)
+    order = ["updated_at", "snapshot_id"]
+    days = markets.where((F.col("updated_at") < since) & is_number("price")).groupBy("exchange_id", "symbol", utc_date("updated_at"))
+    kept = days.agg(
+        F.array_distinct(
+            F.array(
+                F.min_by(row, F.struct(*order)),
+                F.max_by(row, F.struct(*order)),
+                F.min_by(row, F.struct(-F.col("price"), *order)),
+                F.min_by(row, F.struct("price", *order)),
+            )
+        ).alias("kept")
     )
-    # One value per date with copies: small metadata for the driver.
-    dates = [r["snapshot_date"] for r in per_date.where("copies > 0").collect()]
-    if not dates:
-        return []
-    in_dates = F.col("snapshot_date").isin([d for d in dates if d is not None])
-    if None in dates:
-        in_dates = in_dates | F.col("snapshot_date").isNull()
-    run = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}/_compacting/{run}"
-    table.where(in_dates).distinct().write.mode("overwrite").partitionBy("snapshot_date").parquet(staged)
-    replaced = []
-    for name in sorted(sinks.list_subdirs(spark, staged)):
-        live = f"{path.rstrip('/')}/{name}"
-        retired = f"{path.rstrip('/')}/_retired/{run}/{name}"
-        if sinks.path_exists(spark, live) and not sinks.rename(spark, live, retired):
-            raise RuntimeError(f"could not move {live} aside")
-        if not sinks.rename(spark, f"{staged}/{name}", live):
-            sinks.rename(spark, retired, live)
-            raise RuntimeError(f"could not move the compacted {name} into place")
-        replaced.append(name)
-    sinks.remove_own(spark, staged)
-    return replaced
+    return recent.unionByName(kept.select(F.inline("kept")))
+
+
+def thin_market_table(spark: SparkSession, path: str, keep_from: dt.date | str = DEFAULT_KEEP_FROM) -> None:
+    """Rewrite a stored market table with the rows of :func:`thin_market_history`."""
+    versions.replace_rows(thin_market_history(read_snapshot_table(spark, path, schemas.MARKETS), keep_from), path)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

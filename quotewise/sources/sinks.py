@@ -80,23 +80,28 @@ def with_snapshot_date(df: DataFrame) -> DataFrame:
     return df.withColumn("snapshot_date", utc_date("updated_at"))
 
 
+def write_by_date(df: DataFrame, target: str, mode: str, partition_by: tuple[str, ...] = ("snapshot_date",), format: str = "parquet", **options) -> None:
+    """Write snapshots in folders by UTC date, so that day filters prune whole folders.
+
+    Rows are brought together by date first: a date gets a few large files, and a
+    date with very many rows several writers.
+    """
+    dated = with_snapshot_date(df).hint("rebalance", *partition_by)
+    dated.write.format(format).mode(mode).options(**options).partitionBy(*partition_by).save(target)
+
+
 def append_snapshots(
     df: DataFrame, target: str, format: str = "parquet", partition_by: tuple[str, ...] = ("snapshot_date",), **options
 ) -> None:
     """Append a batch of snapshots, with no upsert or deduplication.
 
-    File formats are partitioned by UTC date so that day filters prune whole
-    folders, and rows are brought together by date first: a date gets a few large
-    files, and a date with very many rows several writers. Other formats (a
+    File formats are stored by date (:func:`write_by_date`). Other formats (a
     connector, say) take ``options`` as given.
     """
-    dated = with_snapshot_date(df)
-    if format in ("parquet", "orc", "json", "csv", "avro"):
-        dated = dated.hint("rebalance", *partition_by)
-    writer = dated.write.format(format).mode("append").options(**options)
     if format in ("parquet", "orc", "json", "csv", "avro"):
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+        write_by_date(df, target, "append", partition_by, format, **options)
+    else:
+        with_snapshot_date(df).write.format(format).mode("append").options(**options).save(target)
 
 
 def recover_table(spark: SparkSession, target: str) -> bool:

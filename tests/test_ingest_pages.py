@@ -183,26 +183,36 @@ def test_interrupted_swap_is_recovered(spark, scratch_dir):
     assert sinks.recover_table(spark, table) is False
 
 
-def test_compaction_touches_only_partitions_with_copies(spark, scratch_dir):
+def test_compaction_replaces_the_table_at_once(spark, scratch_dir):
     from quotewise.plans import maintenance
     from quotewise.sources import schemas as sch
+    from quotewise.sources import versions
 
     # Made-up snapshots for the test: copies only on 2024-01-02.
     def snap(sid, day):
         ts = dt.datetime(2024, 1, day, 12)
         return (sid, "AAA", "A", 1.0, 1.0, 0.0, 0.0, 0.0, "recent", ts, ts)
 
+    def stored():
+        return sorted(r.snapshot_id for r in maintenance.read_snapshot_table(spark, path).collect())
+
     rows = [snap(1, 1), snap(2, 2), snap(2, 2), snap(3, 2), snap(4, 3)]
     path = f"{scratch_dir}/assets"
     sinks.append_snapshots(spark.createDataFrame(rows, sch.ASSETS), path)
-    assert maintenance.compact_snapshots(spark, path) == ["snapshot_date=2024-01-02"]
-    table = maintenance.read_snapshot_table(spark, path)
-    assert sorted(r.snapshot_id for r in table.collect()) == [1, 2, 3, 4]
-    assert maintenance.compact_snapshots(spark, path) == []
-    # A stop between the two renames of a partition swap leaves it retired only.
-    assert sinks.rename(spark, f"{path}/snapshot_date=2024-01-03", f"{path}/_retired/x/snapshot_date=2024-01-03")
-    assert maintenance.compact_snapshots(spark, path) == []
-    assert sorted(r.snapshot_id for r in maintenance.read_snapshot_table(spark, path).collect()) == [1, 2, 3, 4]
+    before = maintenance.read_snapshot_table(spark, path)
+    assert maintenance.compact_snapshots(spark, path) is True
+    assert stored() == [1, 2, 3, 4]
+    assert before.count() == 5  # a reader that began earlier still finds its files
+    assert maintenance.compact_snapshots(spark, path) is False
+    # A rewrite that stopped before its end leaves a folder without _SUCCESS.
+    current = versions.current_path(spark, path)
+    part = spark.createDataFrame([snap(9, 1)], sch.ASSETS)
+    sinks.write_by_date(part, current[:-1] + "2", "error", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    assert versions.current_path(spark, path) == current and stored() == [1, 2, 3, 4]
+    # Rows appended later can be compacted again, in a third folder.
+    sinks.append_snapshots(spark.createDataFrame([snap(4, 3), snap(5, 3)], sch.ASSETS), current)
+    assert maintenance.compact_snapshots(spark, path) is True
+    assert stored() == [1, 2, 3, 4, 5] and versions.current_path(spark, path).endswith("v3")
 
 
 def test_a_body_is_one_json_object_and_nothing_else(spark):
