@@ -10,8 +10,9 @@ at once (see :mod:`quotewise.sources.loads`), so a stopped run can simply be
 started again, and a later fetch of a page replaces what its crawl had loaded.
 
 Validation runs on the record arrays with ``forall`` and the row expansion
-with ``posexplode``: one pass over the pages, no shuffle apart from choosing
-the counted fetch and the per-crawl verdict.
+with ``posexplode``. Bodies are parsed where they are read and never shuffled or
+sorted: the counted fetches and the verdicts are small tables that are joined to
+them. So a crawl may hold any number of pages.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from quotewise.operators.sequence import attach_per_key
 from quotewise.operators.snapshots import newest_row
 from quotewise.sources import loads, schemas, sinks
 from quotewise.sources.pages import (
@@ -44,10 +46,29 @@ ASSET_PAGE_FIELDS = ["asset_id", "price"]
 MARKET_PAGE_FIELDS = ["exchange_id", "base_asset", "price"]
 
 
+FETCH = ["run_id", "start", "fetched_at", "page_id"]
+
+
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """The columns ``FETCH`` of the fetch that counts for each ``(run_id, start)``:
+    latest ``fetched_at``, then the largest ``page_id``. ``n_copies`` tells how often
+    it is stored. No body is read for it."""
+    fetches = pages.groupBy(*FETCH).agg(F.count("*").alias("n_copies"))
+    newest = fetches.groupBy("run_id", "start").agg(F.max(F.struct("fetched_at", "page_id", "n_copies")).alias("_newest"))
+    return newest.select("run_id", "start", "_newest.*")
+
+
 def counted_fetches(pages: DataFrame) -> DataFrame:
-    """The fetch that counts for each ``(run_id, start)``: latest
-    ``fetched_at``, then the largest ``page_id``."""
-    return newest_row(pages, ["run_id", "start"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    """The rows of ``pages`` that count: one for each ``(run_id, start)``, chosen as
+    in :func:`newest_fetches`."""
+    sinks.work_root(pages.sparkSession)
+    fetch = F.struct(*FETCH).alias("_fetch")  # structs are equal also where a field is null
+    newest = newest_fetches(pages).select(fetch, "n_copies").checkpoint()
+    kept = attach_per_key(pages.select("*", fetch), newest, ["_fetch"])
+    once = kept.where("n_copies = 1")
+    if not newest.where("n_copies > 1").isEmpty():
+        once = once.unionByName(newest_row(kept.where("n_copies > 1"), ["run_id", "start"], [F.col("run_ts")]))
+    return once.select(*pages.columns)
 
 
 def _page_reason(kind: FeedKind) -> Column:
@@ -61,7 +82,11 @@ def _page_reason(kind: FeedKind) -> Column:
 
 def crawl_verdicts(pages: DataFrame, kind: FeedKind) -> DataFrame:
     """Per crawl: ``reason`` of the first failed rule, null when it loads."""
-    checked = decode_pages(counted_fetches(pages), kind).withColumn("_reason", _page_reason(kind))
+    return _verdicts(counted_fetches(pages), kind)
+
+
+def _verdicts(counted: DataFrame, kind: FeedKind) -> DataFrame:
+    checked = decode_pages(counted, kind).withColumn("_reason", _page_reason(kind))
     # Position of the reason in REASONS; a page that passes ranks last.
     rank = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in REASONS]), F.col("_reason")) - 1, F.lit(len(REASONS)))
     verdicts = checked.groupBy("run_id").agg(
@@ -80,9 +105,15 @@ def load_crawls(pages: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]
     ``snapshot_id`` hashed from ``(run_id, start, position)`` and, for
     markets, the crawl's ``hour_minute`` label.
     """
-    verdicts = crawl_verdicts(pages, kind)
-    loadable = verdicts.where(F.col("reason").isNull()).select("run_id")
-    counted = counted_fetches(pages).join(loadable, "run_id", "left_semi")
+    rows, verdicts = _decide_crawls(pages, kind)
+    return rows, verdicts.where(F.col("reason").isNotNull())
+
+
+def _decide_crawls(pages: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of every loadable crawl, and the verdicts on all crawls."""
+    counted = counted_fetches(pages)
+    verdicts = _verdicts(counted, kind).checkpoint()  # one row per crawl
+    counted = attach_per_key(counted, verdicts.where(F.col("reason").isNull()).select("run_id"), ["run_id"], "left_semi")
     if kind is MARKET_FEED:
         rows = normalize_markets(explode_market_pages(counted), "run_ts")
     else:
@@ -92,9 +123,7 @@ def load_crawls(pages: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]
     )
     fields = list(kind.record.fieldNames())
     extra = ["hour_minute"] if kind is MARKET_FEED else []
-    rows = rows.select("run_id", "start", "position", "snapshot_id", *fields, *extra)
-    quarantine = verdicts.where(F.col("reason").isNotNull())
-    return rows, quarantine
+    return rows.select("run_id", "start", "position", "snapshot_id", *fields, *extra), verdicts
 
 
 def ingest_asset_pages(pages: DataFrame) -> DataFrame:
@@ -132,8 +161,7 @@ def stored_schema(kind: FeedKind) -> StructType:
 def changed_crawls(pages: DataFrame, target: str) -> DataFrame:
     """``run_id`` and ``state`` of the crawls whose counted fetches are not those
     that the table's log was decided on. No body is read for it."""
-    counted = counted_fetches(pages.select("run_id", "start", "fetched_at", "page_id"))
-    states = counted.groupBy("run_id").agg(F.bit_xor(F.xxhash64("start", "page_id")).alias("state"))
+    states = newest_fetches(pages).groupBy("run_id").agg(F.bit_xor(F.xxhash64("start", "page_id")).alias("state"))
     known = loads.crawl_log(pages.sparkSession, target).select("run_id", "state")
     return states.join(known, ["run_id", "state"], "left_anti")
 
@@ -149,9 +177,8 @@ def run_ingest(pages: DataFrame, kind: FeedKind, target: str, crawls: DataFrame
     pending = pending.checkpoint()  # one row per crawl to load
     if pending.isEmpty():
         return pages.sparkSession.createDataFrame([], loads.LOG)
-    chosen = pages.join(pending, "run_id", "left_semi")
-    rows, _ = load_crawls(chosen, kind)
-    return loads.write_load(rows, crawl_verdicts(chosen, kind).join(pending, "run_id"), target)
+    rows, verdicts = _decide_crawls(attach_per_key(pages, pending.select("run_id"), ["run_id"], "left_semi"), kind)
+    return loads.write_load(rows, verdicts.join(pending, "run_id"), target)
 
 
 def read_ingested(spark: SparkSession, target: str, kind: FeedKind) -> DataFrame:

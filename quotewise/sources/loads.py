@@ -49,7 +49,7 @@ def write_load(rows: DataFrame, decided: DataFrame, target: str) -> DataFrame:
     done = [int(name.split("=")[1]) for name in sinks.list_subdirs(spark, path) if name.startswith("entry=")]
     entry = max(done, default=0) + 1
     staged = f"{path}/_new-{load_id}"
-    decided.withColumn("load_id", F.lit(load_id)).coalesce(1).write.parquet(staged)
+    decided.withColumn("load_id", F.lit(load_id)).repartition(1).write.parquet(staged)
     place = f"{path}/entry={entry}"
     if sinks.path_exists(spark, place) or not sinks.rename(spark, staged, place):
         raise RuntimeError(f"another load wrote {place} first")

@@ -256,3 +256,18 @@ def test_daily_digest(spark, folder):
     """
     data_dir = str(data_root() / folder)
     assert_same_rows(digest.daily_digest_from_pages_job(spark, data_dir), data_dir, sql)
+
+
+def test_bodies_are_not_shuffled_or_sorted(spark, pages):
+    """Few crawls hold all pages, so work dealt out by crawl would not spread."""
+    counted = ingest.counted_fetches(pages)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString() + counted._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan and "hashpartitioning" not in plan
+    assert counted.count() == pages.select("run_id", "start").distinct().count()
+
+
+def test_a_fetch_stored_twice_counts_once(spark, pages):
+    once, _ = ingest.load_crawls(pages, ASSET_FEED)
+    twice, _ = ingest.load_crawls(pages.unionByName(pages), ASSET_FEED)
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+    assert ingest.crawl_verdicts(pages.unionByName(pages), ASSET_FEED).exceptAll(ingest.crawl_verdicts(pages, ASSET_FEED)).isEmpty()
