@@ -7,7 +7,7 @@ fetch of one of its pages replaces the crawl's rows, or removes them if it no lo
 passes. :func:`settle_crawls` decides the crawls that still wait at the
 end of a stream.
 
-Replays are harmless: landed rows are read once per ``page_id``, and a crawl whose
+Replays are harmless: of a fetch that landed twice one copy counts, and a crawl whose
 counted fetches have not changed is left alone.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from quotewise.functions.timeutil import utc_date
+from quotewise.operators.sequence import attach_per_key
 from quotewise.plans import ingest
 from quotewise.sources import loads, schemas, sinks
 from quotewise.sources.pages import NEXT_CURSOR_PATTERN, FeedKind, decode_pages
@@ -43,10 +44,10 @@ def ingest_touched(fetches: DataFrame, landing: str, kind: FeedKind, target: str
     """Run the ingest over the crawls of ``fetches``: those that are finished, and
     those that the table has decided before. Only their dates are read."""
     spark = fetches.sparkSession
-    touched = fetches.select("run_id").distinct()
+    touched = fetches.select("run_id").distinct()  # one row per crawl
     first, last = fetches.agg(F.min(utc_date("run_ts")), F.max(utc_date("run_ts"))).first()
     landed = read_landing(spark, landing).where(F.col("crawl_date").between(F.lit(first), F.lit(last)))
-    pages = landed.join(touched, "run_id", "left_semi").dropDuplicates(["page_id"])
+    pages = attach_per_key(landed, touched, ["run_id"], "left_semi")
     ready = finished_crawls(pages, kind).unionByName(loads.crawl_log(spark, target).select("run_id"))
     ingest.run_ingest(pages, kind, target, ready)
 
@@ -80,4 +81,4 @@ def start_page_ingest(
 def settle_crawls(spark: SparkSession, landing: str, kind: FeedKind, target: str) -> None:
     """Decide every landed crawl: the end-of-stream step."""
     if sinks.path_exists(spark, landing):
-        ingest.run_ingest(read_landing(spark, landing).drop("crawl_date").dropDuplicates(["page_id"]), kind, target)
+        ingest.run_ingest(read_landing(spark, landing).drop("crawl_date"), kind, target)
