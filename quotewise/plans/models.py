@@ -15,6 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,25 +147,29 @@ def next_run_price_forecast(assets: DataFrame, reg: float = 0.01) -> DataFrame:
 
 def hourly_return_profiles(assets: DataFrame) -> DataFrame:
     """Per asset, its standardised hourly close-to-close returns on the hour
-    grid of the table's span, as a dense vector (missing hours are 0).
+    grid of the table's span, as a sparse vector (missing hours are 0).
 
-    The grid has one slot per hour of the span, so a vector's size depends
-    on the time span, not on the number of snapshots.
+    The grid has one slot per hour of the span, but a vector only holds the
+    hours in which the asset has a return.
     """
-    rets = hourly_returns(assets)
+    work_root(assets.sparkSession)
+    hour = F.floor(F.unix_micros("hour_start") / F.lit(MICROS_PER_HOUR))
+    # One row per asset, written once: the clustering passes over it many times.
+    series = hourly_returns(assets).groupBy("asset_id").agg(
+        F.count("*").alias("n_hours"),
+        F.avg("ret").alias("_m"),
+        F.stddev_pop("ret").alias("_s"),
+        F.array_sort(F.collect_list(F.struct(hour.alias("h"), "ret"))).alias("_rets"),
+    ).checkpoint()
     # The span of the table is two values: read them with one small aggregate.
-    span = rets.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    span = series.agg(F.min(F.col("_rets")[0]["h"]).alias("lo"), F.max(F.element_at("_rets", -1)["h"]).alias("hi")).first()
     if span["lo"] is None:
-        return rets.sparkSession.createDataFrame([], "asset_id string, n_hours long, features vector")
-    n_slots = int((span["hi"] - span["lo"]).total_seconds() // 3600) + 1
-    slot = ((F.unix_micros("hour_start") - F.unix_micros(F.lit(span["lo"]))) / F.lit(MICROS_PER_HOUR)).cast("int")
-    stats = rets.groupBy("asset_id").agg(F.avg("ret").alias("_m"), F.stddev_pop("ret").alias("_s"), F.count("*").alias("n_hours"))
-    z = rets.join(stats, "asset_id").withColumn(
-        "z", F.when(F.col("_s") > 0, (F.col("ret") - F.col("_m")) / F.col("_s")).otherwise(F.lit(0.0))
-    )
-    per_asset = z.groupBy("asset_id", "n_hours").agg(F.map_from_entries(F.collect_list(F.struct(slot.alias("k"), F.col("z")))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_slots - 1)), lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
-    return per_asset.select("asset_id", "n_hours", array_to_vector(dense).alias("features"))
+        return assets.sparkSession.createDataFrame([], "asset_id string, n_hours long").withColumn("features", array_to_vector(F.array(F.lit(0.0))))
+    lo, n_slots = span["lo"], span["hi"] - span["lo"] + 1
+    vector = F.udf(lambda slots, values: Vectors.sparse(n_slots, slots, values), VectorUDT())
+    slots = F.transform("_rets", lambda r: (r["h"] - F.lit(lo)).cast("int"))
+    z = F.transform("_rets", lambda r: F.when(F.col("_s") > 0, (r["ret"] - F.col("_m")) / F.col("_s")).otherwise(F.lit(0.0)))
+    return series.select("asset_id", "n_hours", vector(slots, z).alias("features"))
 
 
 def asset_return_clusters(assets: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

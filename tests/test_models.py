@@ -65,3 +65,15 @@ def test_clusters_group_series_of_the_same_shape(spark):
     assert len({got[f"S{a}"] for a in range(4)}) == 1
     assert len({got[f"S{a}"] for a in range(4, 8)}) == 1
     assert got["S0"] != got["S4"]
+
+
+def test_profiles_hold_only_the_hours_with_a_return(spark):
+    # Made-up prices: three hours in a row, and one 5000 hours later.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (i, "AAA", None, price, 1.0, 0.0, 0.0, 0.0, "recent", t0, t0 + dt.timedelta(hours=h))
+        for i, (h, price) in enumerate([(0, 1.0), (1, 2.0), (2, 1.0), (5000, 3.0)])
+    ]
+    (row,) = models.hourly_return_profiles(spark.createDataFrame(rows, schemas.ASSETS)).collect()
+    assert (row.n_hours, row.features.size, list(row.features.indices)) == (3, 5000, [0, 1, 4999])
+    assert abs(sum(row.features.values)) < 1e-9 and abs(sum(row.features.values**2) - 3) < 1e-9
