@@ -5,11 +5,11 @@ model and carries the CRC-32 of its ids, so it can be read and checked alone.
 Before each id, three predictions are made: what followed the last two ids,
 what followed the last one, and the id most frequent of late. How often each
 was right so far decides how the range is divided between them and an escape,
-after which the id stands as it is. Wrong or right, the model learns the same
-way when it writes and when it reads.
+whose part of the range all ids share evenly. Wrong or right, the model learns the
+same way when it writes and when it reads.
 
 Blocks do not depend on each other, so many are coded side by side, one array
-element each.
+element each. The last block is filled up with zeros, which are not given back.
 """
 
 from __future__ import annotations
@@ -21,98 +21,107 @@ import numpy as np
 BLOCK_IDS = 2048
 _SLOTS = 2048
 _TOTAL = 1 << 16
-#: The least share of the range that an id without a right guess keeps.
-_ESCAPE = 2048
+#: The most of it that the guesses share.
+_GUESSED = _TOTAL - 2048
+#: After so many ids the range is shared out anew.
+_STRETCH = 16
 _U = np.uint64
+_HALF, _WORD = _U(32), _U(16)
 _HIGH, _LOW = _U(1 << 48), _U(1 << 32)
 
 
 class _Predictor:
-    """The models of many blocks. Guesses are ids plus one; 0 is no guess."""
+    """The models of many blocks, and their guesses for the next id of each."""
 
     def __init__(self, blocks: int) -> None:
         self.lane = np.arange(blocks) * _SLOTS
-        self.one, self.two = np.zeros(blocks * _SLOTS, np.int32), np.zeros(blocks * _SLOTS, np.int32)
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.often, self.votes = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.right, self.tried = np.ones((3, blocks), np.int64), np.full((3, blocks), 2)
-
-    def divide(self) -> tuple[np.ndarray, np.ndarray]:
-        """The three guesses and where their shares of the range end."""
-        self.at1 = self.lane + (self.last * 40503 & 0xFFFFFF) % _SLOTS
-        self.at2 = self.lane + ((self.last * 40503 + self.before * 60493) >> 3) % _SLOTS
-        guess = np.stack([self.two[self.at2], self.one[self.at1], self.often]).astype(np.int64)
-        guess[1][guess[1] == guess[0]] = 0
-        guess[2][(guess[2] == guess[0]) | (guess[2] == guess[1])] = 0
-        ends, left = np.zeros((4, len(self.lane)), np.int64), np.full(len(self.lane), _TOTAL - _ESCAPE)
-        for k in range(3):
-            share = np.where(guess[k] > 0, left * self.right[k] // (self.tried[k] + 2) + 1, 0)
-            ends[k + 1] = ends[k] + share
-            left -= share
-        return guess, ends
-
-    def learn(self, guess: np.ndarray, ids: np.ndarray, active: np.ndarray) -> None:
-        name = ids + 1
-        for k in range(3):
-            tried = (guess[k] > 0) & active
-            self.tried[k] += tried
-            self.right[k] += tried & (guess[k] == name)
-            full = self.tried[k] > 250
-            self.tried[k][full] = (self.tried[k][full] + 1) >> 1
-            self.right[k][full] = (self.right[k][full] + 1) >> 1
-            active = active & (guess[k] != name)
-        self.one[self.at1], self.two[self.at2] = name, name
-        same = self.often == name
-        self.votes += np.where(same, 1, -1)
-        new = self.votes < 0
-        self.often[new], self.votes[new] = name[new], 1
-        self.before, self.last = self.last, ids
+        self.one, self.two = np.zeros(blocks * _SLOTS, np.uint16), np.zeros(blocks * _SLOTS, np.uint16)
+        self.often, self.votes = np.zeros(blocks, np.uint16), np.zeros(blocks, np.int16)
+        self.mixed, self.seen = np.zeros(blocks, np.int64), 0
+        self.right, self.trust = np.zeros((3, blocks), np.int64), np.full((3, blocks), _GUESSED // 16)
+        self.guess = self.often, self.often, self.often
+        self.divide()
+
+    def divide(self) -> None:
+        """Share the range out anew, by how often each guess was the first right one."""
+        self.trust += (self.right * (_GUESSED // _STRETCH) - self.trust) >> 2
+        self.right[:] = 0
+        ends = np.cumsum(self.trust + 1, axis=0)  # no guess is left without a share
+        self.ends, self.rest = ends.astype(_U) << _WORD, (_TOTAL - ends[2]).astype(_U)
+        self.sizes = (self.trust + 1).astype(_U) << _WORD
+
+    def part(self, ids: np.ndarray, hits: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids' parts of the range begin, and their sizes, in 2**32nds."""
+        begin, size = self.rest * ids + self.ends[2], self.rest
+        for hit, start, share in zip(hits[::-1], (self.ends[1], self.ends[0], _U(0)), self.sizes[::-1]):
+            begin, size = np.where(hit, start, begin), np.where(hit, share, size)
+        return begin, size
+
+    def learn(self, ids: np.ndarray, hits: tuple[np.ndarray, ...]) -> None:
+        longest, shorter, often = hits
+        self.right[0] += longest
+        self.right[1] += shorter > longest
+        self.right[2] += often > (longest | shorter)
+        self.seen += 1
+        if self.seen % _STRETCH == 0:
+            self.divide()
+        if self.seen > 1:
+            self.one[self.at1] = self.two[self.at2] = ids
+        self.votes += (self.often == ids) * np.int16(2) - np.int16(1)
+        self.often = np.where(self.votes < 0, ids, self.often)
+        np.abs(self.votes, out=self.votes)
+        name = ids * np.int64(40503)
+        self.at1 = (name >> 4 & _SLOTS - 1) + self.lane
+        self.at2 = (name + self.mixed >> 3 & _SLOTS - 1) + self.lane
+        self.mixed = ids * np.int64(60493)
+        self.guess = self.two.take(self.at2), self.one.take(self.at1), self.often
 
 
 def encode_blocks(ids: np.ndarray) -> list[tuple[int, int, bytes]]:
     """``(number of ids, CRC-32, code)`` of each block of the ids (below 65536)."""
+    if not len(ids):
+        return []
     n = -(-len(ids) // BLOCK_IDS)
-    sizes = np.minimum(BLOCK_IDS, len(ids) - np.arange(n) * BLOCK_IDS)
-    grid = np.zeros(n * BLOCK_IDS, np.int64)
+    grid = np.zeros(n * BLOCK_IDS, np.uint16)
     grid[: len(ids)] = ids
     grid = grid.reshape(n, BLOCK_IDS).T.copy()
     low, width = np.zeros(n, _U), np.full(n, 0xFFFFFFFFFFFFFFFF, _U)
-    code, used = np.zeros((n, 4 * BLOCK_IDS + 8), ">u2"), np.zeros(n, np.int64)
+    # 16 bits an element, and room for what is carried over from the next one.
+    code = np.zeros((n, 2 * BLOCK_IDS + 8), np.uint32)
+    begins = np.arange(n) * code.shape[1]
+    flat, place = code.reshape(-1), begins.copy()
     model = _Predictor(n)
-
-    def narrow(who: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        part = width[who] >> _U(16)
-        low[who] += start.astype(_U) * part
-        width[who] = share.astype(_U) * part
-        while len(who):
-            settled = (low[who] ^ (low[who] + width[who])) < _HIGH
-            short = ~settled & (width[who] < _LOW)
-            width[who[short]] = (~low[who[short]] + _U(1)) & (_LOW - _U(1))
-            who = who[settled | short]
-            code[who, used[who]] = low[who] >> _U(48)
-            used[who] += 1
-            low[who] <<= _U(16)
-            width[who] <<= _U(16)
-
-    for step in range(min(BLOCK_IDS, len(ids))):
-        name = grid[step]
-        active = step < sizes
-        guess, ends = model.divide()
-        hit = guess == name + 1
-        which = np.where(hit.any(axis=0), hit.argmax(axis=0), 3)
-        start = ends[which, np.arange(n)]
-        stop = np.where(which < 3, ends[np.minimum(which + 1, 3), np.arange(n)], _TOTAL)
-        who = np.flatnonzero(active)
-        narrow(who, start[who], (stop - start)[who])
-        plain = np.flatnonzero(active & (which == 3))
-        narrow(plain, name[plain], np.ones(len(plain), np.int64))
-        model.learn(guess, name, active)
+    for name in grid[: len(ids)]:
+        hits = tuple(guess == name for guess in model.guess)
+        begin, size = model.part(name, hits)
+        width >>= _HALF
+        begin *= width
+        low += begin
+        over = np.flatnonzero(low < begin)
+        flat[place[over] - 1] += 1
+        width *= size
+        words = (width < _HIGH).astype(np.int64) + (width < _LOW)
+        flat[place] = low >> _U(48)
+        flat[place + 1] = low >> _HALF & _U(0xFFFF)
+        place += words
+        shift = (words << 4).astype(_U)
+        low <<= shift
+        width <<= shift
+        model.learn(name, hits)
     for k in range(4):
-        code[np.arange(n), used + k] = (low >> _U(48 - 16 * k)) & _U(0xFFFF)
+        flat[place + k] = low >> _U(48 - 16 * k) & _U(0xFFFF)
+    over = np.flatnonzero(flat > 0xFFFF)
+    while len(over):
+        flat[over] -= 1 << 16
+        over -= 1
+        flat[over] += 1
+        over = over[flat[over] > 0xFFFF]
+    used = place - begins + 4
+    code = code[:, : used.max()].astype(">u2")
     raw = ids.astype("<u4")
     return [
-        (int(size), zlib.crc32(raw[i * BLOCK_IDS : (i + 1) * BLOCK_IDS].tobytes()), code[i, : used[i] + 4].tobytes())
-        for i, size in enumerate(sizes.tolist())
+        (len(part := raw[i * BLOCK_IDS : (i + 1) * BLOCK_IDS]), zlib.crc32(part.tobytes()), code[i, :end].tobytes())
+        for i, end in enumerate(used.tolist())
     ]
 
 
@@ -121,52 +130,34 @@ def decode_blocks(blocks: list[tuple[int, int, bytes]]) -> np.ndarray:
     n = len(blocks)
     if not n:
         return np.zeros(0, np.uint32)
-    sizes = np.array([b[0] for b in blocks])
-    words = np.zeros((n, max(len(b[2]) for b in blocks) // 2 + 2 * 4), _U)
+    words = np.zeros((n, max(len(b[2]) for b in blocks) // 2 + 6), np.uint32)
     for i, (_, _, raw) in enumerate(blocks):
         words[i, : len(raw) // 2] = np.frombuffer(raw, ">u2")
-    low, width = np.zeros(n, _U), np.full(n, 0xFFFFFFFFFFFFFFFF, _U)
-    value = words[:, 0] << _U(48) | words[:, 1] << _U(32) | words[:, 2] << _U(16) | words[:, 3]
-    used = np.full(n, 4)
+    pairs = words[:, :-1] << 16 | words[:, 1:]  # at each place the next 32 bits
+    value = pairs[:, 0].astype(_U) << _HALF | pairs[:, 2]
+    width, place = np.full(n, 0xFFFFFFFFFFFFFFFF, _U), np.arange(n) * pairs.shape[1] + 4
     model = _Predictor(n)
-
-    def place(who: np.ndarray) -> np.ndarray:
-        return np.minimum((value[who] - low[who]) // (width[who] >> _U(16)), _U(_TOTAL - 1)).astype(np.int64)
-
-    def narrow(who: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        part = width[who] >> _U(16)
-        low[who] += start.astype(_U) * part
-        width[who] = share.astype(_U) * part
-        while len(who):
-            settled = (low[who] ^ (low[who] + width[who])) < _HIGH
-            short = ~settled & (width[who] < _LOW)
-            width[who[short]] = (~low[who[short]] + _U(1)) & (_LOW - _U(1))
-            who = who[settled | short]
-            value[who] = value[who] << _U(16) | words[who, np.minimum(used[who], words.shape[1] - 1)]
-            used[who] += 1
-            low[who] <<= _U(16)
-            width[who] <<= _U(16)
-
-    out = np.zeros((BLOCK_IDS, n), np.int64)
-    for step in range(int(sizes.max())):
-        active = step < sizes
-        guess, ends = model.divide()
-        who = np.flatnonzero(active)
-        at = np.zeros(n, np.int64)
-        at[who] = place(who)
-        which = (at >= ends[1:]).sum(axis=0)
-        start = ends[which, np.arange(n)]
-        stop = np.where(which < 3, ends[np.minimum(which + 1, 3), np.arange(n)], _TOTAL)
-        narrow(who, start[who], (stop - start)[who])
-        name = guess[np.minimum(which, 2), np.arange(n)] - 1
-        plain = np.flatnonzero(active & (which == 3))
-        name[plain] = place(plain)
-        narrow(plain, name[plain], np.ones(len(plain), np.int64))
-        name[~active] = 0
+    out = np.zeros((max(b[0] for b in blocks), n), np.uint16)
+    for step in range(len(out)):
+        width >>= _HALF
+        at = np.minimum(value // width, _LOW - _U(1)).astype(np.int64)
+        # Both are below 2**32, so the quotient of doubles is exact once its fraction is cut off.
+        name = ((at - model.ends[2].view(np.int64)) / model.rest).astype(np.int64).astype(np.uint16)
+        hits = tuple(at < end.view(np.int64) for end in model.ends)
+        for hit, guess in zip(hits[::-1], model.guess[::-1]):
+            name = np.where(hit, guess, name)
+        begin, size = model.part(name, hits)
+        value -= begin * width
+        width *= size
+        words = (width < _HIGH).astype(np.int64) + (width < _LOW)
+        shift = (words << 4).astype(_U)
+        value = value << shift | pairs.take(place, mode="clip").astype(_U) >> (_HALF - shift)
+        place += words
+        width <<= shift
         out[step] = name
-        model.learn(guess, name, active)
+        model.learn(name, hits)
     ids = out.T.astype("<u4")
     for i, (size, crc, _) in enumerate(blocks):
         if zlib.crc32(ids[i, :size].tobytes()) != crc:
             raise ValueError(f"block {i} is damaged: its checksum differs")
-    return np.concatenate([ids[i, :size] for i, size in enumerate(sizes.tolist())])
+    return np.concatenate([ids[i, :size] for i, (size, _, _) in enumerate(blocks)])

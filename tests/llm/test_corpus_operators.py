@@ -212,6 +212,15 @@ def test_damaged_block_is_found():
         coder.decode_blocks([(size, check, code[:100] + bytes([code[100] ^ 1]) + code[101:])])
 
 
+def test_blocks_hold_any_ids():
+    r = np.random.default_rng(3)
+    mixed = np.where(r.random(9000) < 0.7, 65_535, r.integers(0, 65_536, 9000))
+    for ids in (np.zeros(1), np.full(4097, 65_535), np.arange(6000) % 7, mixed, mixed[:0]):
+        blocks = coder.encode_blocks(ids.astype(np.uint32))
+        assert sum(size for size, *_ in blocks) == len(ids) and (coder.decode_blocks(blocks) == ids).all()
+    assert sum(len(code) for *_, code in coder.encode_blocks(np.full(4096, 65_535, np.uint32))) < 1000
+
+
 def test_chunked_encoding_equals_whole_texts():
     r = random.Random(2)
     texts = [None, "", "don't  we'll\n\n x", "<|endoftext|> a"] + ["".join(r.choice(" \n\tab'sé 　.1\r") for _ in range(40)) for _ in range(500)]
