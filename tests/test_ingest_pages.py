@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotewise.plans import ingest
 from quotewise.sources import schemas, sinks
 from quotewise.sources.pages import ASSET_FEED, MARKET_FEED, decode_pages
+from quotewise.streaming.ingest import finished_crawls
 
 T = dt.datetime(2024, 1, 30, 9, 5, tzinfo=dt.timezone.utc)
 
@@ -266,6 +267,13 @@ def test_bodies_are_not_shuffled_or_sorted(spark, pages):
     assert counted.count() == pages.select("run_id", "start").distinct().count()
 
 
+def test_finished_crawls_are_found_where_bodies_are_read(spark, pages):
+    finished = finished_crawls(pages, ASSET_FEED)
+    plan = finished._jdf.queryExecution().optimizedPlan().toString() + finished._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    assert finished.count() > 0
+
+
 def test_a_fetch_stored_twice_counts_once(spark, pages):
     once, _ = ingest.load_crawls(pages, ASSET_FEED)
     twice, _ = ingest.load_crawls(pages.unionByName(pages), ASSET_FEED)
