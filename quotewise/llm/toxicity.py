@@ -43,10 +43,15 @@ _LETTER[~NOT_SPACE] = _SPACE
 _PATTERNS = [(j, k) for k in range(2, SPAN + 1) for j in range(1, k)]
 
 
-def _triples(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Subsequences of three letters in the texts: ``(place of the middle
-    letter, subsequence, weight)``. The first or last may be the space at the
-    word's edge; text edges count as spaces."""
+def _apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with a space after each, so that no word runs on into the next text."""
+    return np.insert(data, offsets[1:], 32), offsets + np.arange(len(offsets))
+
+
+def _triples(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Subsequences of three letters in texts that are apart: ``(place of the
+    middle letter, subsequence, weight)``. The first or last may be the space at
+    the word's edge."""
     letters = np.full(len(data) + 2 * SPAN, _SPACE, np.int32)
     letters[SPAN : SPAN + len(data)] = _LETTER[LOWER[data]]
     # No subsequence leaves its word: words are numbered, and a space belongs to both sides.
@@ -73,8 +78,9 @@ class ToxicityModel:
 
     def margins(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The largest margin of any word of each text; -9 without words."""
+        data, offsets = _apart(data, offsets)
         gain, norm = np.zeros(len(data) + 1), np.zeros(len(data) + 1)
-        for at, triple, weight in _triples(data, offsets):
+        for at, triple, weight in _triples(data):
             gain[at] += weight * self.weights[triple]
             norm[at] += weight * weight
         start, end, first = word_spans(data, offsets, NOT_SPACE)
@@ -89,10 +95,10 @@ class ToxicityModel:
 
 def _features(words: list[str]) -> np.ndarray:
     """Normalised subsequence weights of each word."""
-    data, offsets = text_buffer(pa.array([w + " " for w in words]))
+    data, offsets = _apart(*text_buffer(pa.array(words)))
     out = np.zeros((len(words), _SYMBOLS**3), np.float32)
     norm = np.zeros(len(words))
-    for at, triple, weight in _triples(data, offsets):
+    for at, triple, weight in _triples(data):
         row = np.searchsorted(offsets, at, side="right") - 1
         np.add.at(out, (row, triple), weight)
         norm += np.bincount(row, minlength=len(words)) * weight * weight
@@ -117,9 +123,12 @@ def _machine(x: np.ndarray, y: np.ndarray, importance: np.ndarray, ridge: float
     return w
 
 
-def _fit_words(toxic: list[str], clean: list[str], hard_rounds: int = 6) -> ToxicityModel:
+def _fit_words(found: dict[str, int], clean: list[str], hard_rounds: int = 6) -> ToxicityModel:
     """Train on the toxic words and a first part of the clean ones, then again
-    with the clean words that came out as most toxic."""
+    with the clean words that came out as most toxic. A toxic word counts by the
+    number of toxic documents that it was found in, so that many rare words do
+    not outweigh a few common insults."""
+    toxic, documents = list(found), np.array(list(found.values()), np.float64)
     landmarks = _features([*toxic[: LANDMARKS // 2], *clean[: LANDMARKS // 2]])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6
@@ -134,7 +143,9 @@ def _fit_words(toxic: list[str], clean: list[str], hard_rounds: int = 6) -> Toxi
     column = pa.array(clean)
     for _ in range(hard_rounds + 1):
         y = np.repeat([1.0, -1.0], [bad, len(rows) - bad])
-        w = _machine(rows, y, np.where(y > 0, 1 / bad, 10 / (len(rows) - bad)))
+        importance = np.full(len(rows), 10 / (len(rows) - bad))
+        importance[:bad] = documents / documents.sum()
+        w = _machine(rows, y, importance)
         model = ToxicityModel(project @ w[:-1].astype(np.float32), float(w[-1]))
         margins = np.concatenate([model.margins(data, offsets) for _, _, data, offsets in slices(column)])
         worst = np.argsort(-margins)[: FIRST_CLEAN // 4]
@@ -193,7 +204,8 @@ def train(labelled: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     lift = (F.col("bad") + 0.1) / bad / ((F.col("good") + 0.1) / good)
     scored = stored(counts.withColumn("lift", lift), "words")
     suspects = scored.where("lift > 20 and bad > 2").select("word", "rows").toArrow()
-    toxic = _explaining({w: set(r) for w, r in zip(suspects["word"].to_pylist(), suspects["rows"].to_pylist())})
+    pairs = {w: set(r) for w, r in zip(suspects["word"].to_pylist(), suspects["rows"].to_pylist())}
+    toxic = {word: len(pairs[word]) for word in _explaining(pairs)}
     clean = scored.where("lift < 3 and good > 0").orderBy(F.xxhash64("word")).select("word").toArrow()["word"].to_pylist()
     if not toxic or not clean:
         return flat

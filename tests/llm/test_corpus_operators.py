@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quotewise.llm import coder, decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.jobs import tokenizer_file
-from quotewise.llm.textarrays import slices
+from quotewise.llm.textarrays import slices, text_buffer
 from quotewise.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, lang string, key string, row string, n long"
@@ -278,6 +278,17 @@ def test_quality_tells_signs_and_repeats_from_prose(spark):
     assert {r.doc_id for r in judged.collect() if not r.accepted} == {100, 101, 102}
 
 
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    model = toxicity.ToxicityModel(np.random.default_rng(1).normal(size=32**3), 0.0)
+    texts = ["you idiot", "moronic plan", "", "fine"]
+
+    def margins(part):
+        data, offsets = text_buffer(pa.array(part))
+        return model.margins(data, offsets).tolist()
+
+    assert margins(texts) == pytest.approx([margins([t])[0] for t in texts])
+
+
 def test_toxicity_on_held_out_documents(spark):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.01"
     documents = spark.read.parquet(f"{data}/documents.parquet")
