@@ -16,7 +16,7 @@ import corpus_pipeline
 from quotewise.llm import coder, decontaminate, lines, minhash, packing, privacy, quality, repeats, tokenfiles, toxicity, vectors
 from quotewise.llm.jobs import tokenizer_file
 from quotewise.llm.textarrays import slices, text_buffer
-from quotewise.llm.tokens import encoder
+from quotewise.llm.tokens import ChunkEncoder, encoder
 
 SCHEMA = "doc_id long, text string, lang string, key string, row string, n long"
 
@@ -278,6 +278,14 @@ def test_quality_tells_signs_and_repeats_from_prose(spark):
     assert {r.doc_id for r in judged.collect() if not r.accepted} == {100, 101, 102}
 
 
+def test_chunks_of_a_large_corpus_are_tokenized_once():
+    chunks = ChunkEncoder(tokenizer_file())
+    data, offsets = text_buffer(pa.array([" ".join(map(str, range(400_000)))]))
+    ids, _ = chunks.encode(data, offsets)
+    chunks.tokenizer = None  # whoever asks it again fails
+    assert (chunks.encode(data, offsets)[0] == ids).all()
+
+
 def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     model = toxicity.ToxicityModel(np.random.default_rng(1).normal(size=32**3), 0.0)
     texts = ["you idiot", "moronic plan", "", "fine"]
