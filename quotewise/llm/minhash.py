@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from quotewise.llm.grouping import components
 from quotewise.llm.tables import stored
 from quotewise.llm.textarrays import NOT_SPACE, mix, shingles, slices, word_hashes
+from quotewise.operators.sequence import attach_per_key
 
 REGISTERS = 128
 BAND_ROWS = 4
@@ -136,10 +137,10 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 def _sets_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The full set of each node, from the texts of the documents that stand
     for the nodes (a repeated ``doc_id`` may bring other sets along)."""
-    ids = nodes.select(F.col("first_doc").alias("id")).distinct()
-    found = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(
-        lambda it: _shingle_sets(it, shingle_words), "node long, items array<long>"
-    )
+    own_id = F.struct("doc_id").alias("_id")  # structs are equal also where the id is null
+    ids = nodes.select(F.col("first_doc").alias("doc_id")).distinct().select(own_id)
+    texts = attach_per_key(docs.select("text", own_id), ids, ["_id"], "left_semi").select("text")
+    found = texts.mapInArrow(lambda it: _shingle_sets(it, shingle_words), "node long, items array<long>")
     return found.join(nodes.select("node"), "node", "left_semi").groupBy("node").agg(F.first("items").alias("items"))
 
 
@@ -267,12 +268,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
-    banded = nodes.select("node", "first_doc", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("c"), F.min(F.struct(F.xxhash64("node"), "node")).alias("centre"))
-    met = stored(
-        banded.join(shared.where("c > 1").select("band", F.col("centre.node").alias("centre")), "band"), "buckets"
-    )
-    sets = stored(_sets_of(docs, met.select("node", "first_doc").distinct(), shingle_words), "sets")
+    banded = nodes.select("node", "n", F.explode("bands").alias("band"))
+    # Names of nodes are hashes, so the smallest one is as good as drawn.
+    shared = banded.groupBy("band").agg(F.count("*").alias("c"), F.min("node").alias("centre"))
+    met = stored(banded.join(shared.where("c > 1").select("band", "centre"), "band"), "buckets")
+    partners = nodes.select("node", "first_doc").join(met.select("node").distinct(), "node", "left_semi")
+    sets = stored(_sets_of(docs, partners, shingle_words), "sets")
 
     to_centre = met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = _confirmed(to_centre, sets, percent).checkpoint()

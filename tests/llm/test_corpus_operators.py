@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,16 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (3, c), (3, d), (4, ""), (5, None)])
 
 
+def test_texts_stay_in_place_when_near_copies_are_removed(spark):
+    texts = [" ".join(_words(500 + k, 3000)) for k in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[0] + " end")], "doc_id long, text string").repartition(4)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {f for f in folder.rglob("*") if f.is_file()}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == set(range(60))
+    written = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before)
+    assert written < sum(map(len, texts)) / 4
+
+
 def test_signature_estimates_similarity():
     r = np.random.default_rng(3)
     a = r.integers(1, 1 << 60, 400, dtype=np.uint64)
