stream_ingest_market_pages: test page bodies with a cheaper pattern

Symptom: The CPU time of stream_ingest_market_pages rises with the size of the page bodies much more than parsing JSON explains.
Evidence: Thread dumps show all busy tasks in the pattern that tests whether a body is one object. Its class [\s\S] makes tasks that run side by side in one JVM slow each other down; a single task matches faster.
Fix: Let the dot match line breaks instead. The pattern accepts the same texts, so results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 453 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.64 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5997 -> 918 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 17.21 -> 17.22 GB, longest task 58 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1308 -> 460 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.64 GB, longest task 14 -> 2 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -28,6 +28,10 @@ CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # A cursor that announces another page: one or more ASCII digits.
 NEXT_CURSOR_PATTERN = r"^[0-9]+\z"
+# A body that starts with { and ends with }, line breaks included. The class
+# [\s\S] means the same as the dot, but tasks on one machine slow each other
+# down when they match it.
+WHOLE_OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ def decode_pages(pages: DataFrame, kind: FeedKind) -> DataFrame:
     """
     frame = StructType([StructField("page", ArrayType(kind.body)), StructField("end", IntegerType())])
     framed = F.from_json(F.concat(F.lit('{"page": ['), "body", F.lit('], "end": 1}')), frame, {"allowSingleQuotes": "false"})
-    whole = F.col("body").rlike(r"^\s*\{[\s\S]*\}\s*$") & F.col("_framed.end").isNotNull() & (F.size("_framed.page") == 1)
+    whole = F.col("body").rlike(WHOLE_OBJECT_PATTERN) & F.col("_framed.end").isNotNull() & (F.size("_framed.page") == 1)
     return pages.withColumn("_framed", framed).withColumn("page", F.when(whole, F.col("_framed.page")[0])).drop("_framed")
 
 

@@ -225,6 +225,15 @@ def test_a_body_is_one_json_object_and_nothing_else(spark):
     assert sorted(r.page_id for r in found) == [0, 1]
 
 
+def test_bodies_with_line_breaks_decode_without_a_character_class_for_all(spark):
+    """Bodies made up for this test: line breaks around and inside the object, and no body at all."""
+    good = '{"assets": [{"asset_id": "AB 🚀"}],\n\r\n "next": "5"}'
+    bodies = [good, f"\n\t{good}\r\n\n", f"{good}\n{good}", good[1:], good[:-1] + "\n", "\n", None]
+    decoded = decode_pages(spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string"), ASSET_FEED)
+    assert r"[\s\S]" not in decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.page_id: r.page and r.page.next for r in decoded.collect()} == {0: "5", 1: "5"} | dict.fromkeys(range(2, 7))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_digest(spark, folder):
     from quotewise.plans import digest, result_sql
