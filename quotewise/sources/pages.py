daily_digest_from_pages: decode each page body once for its records

Symptom: Turning page bodies into records takes more CPU time in daily_digest_from_pages than one decoding of each body.
Evidence: The plan decodes bodies in a filter at the scan and then again for the records. The filter on the record array was written out, and Spark also derives one from posexplode.
Fix: Use posexplode_outer, from which no filter is derived, and drop the rows without a position afterwards. Bodies without the array still give no records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 268 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 41 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5769 -> 680 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 237 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1068 -> 263 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 41 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -76,10 +76,14 @@ def decode_pages(pages: DataFrame, kind: FeedKind) -> DataFrame:
 
 def explode_records(decoded: DataFrame, kind: FeedKind) -> DataFrame:
     """One row per record of every body that holds the record array, with
-    its 0-based ``position``, the page's ``next`` cursor and ``has_next``."""
-    records = decoded.where(F.col(f"page.{kind.array_field}").isNotNull()).select(
-        "*", F.posexplode(f"page.{kind.array_field}").alias("position", "record")
-    )
+    its 0-based ``position``, the page's ``next`` cursor and ``has_next``.
+
+    The outer form keeps a row without ``position`` for other bodies, dropped
+    afterwards. From the inner form Spark derives a filter on the array, which it
+    moves to the scan, where every body is decoded once more.
+    """
+    records = decoded.select("*", F.posexplode_outer(f"page.{kind.array_field}").alias("position", "record"))
+    records = records.where(F.col("position").isNotNull())
     nxt = F.col("page.next")
     return records.withColumn("next_cursor", nxt).withColumn(
         "has_next", F.when(nxt.isNotNull(), nxt.rlike(NEXT_CURSOR_PATTERN))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotewise.plans import ingest
 from quotewise.sources import schemas, sinks
-from quotewise.sources.pages import ASSET_FEED, MARKET_FEED, decode_pages
+from quotewise.sources.pages import ASSET_FEED, MARKET_FEED, decode_pages, explode_asset_pages
 from quotewise.streaming.ingest import finished_crawls
 
 T = dt.datetime(2024, 1, 30, 9, 5, tzinfo=dt.timezone.utc)
@@ -234,6 +234,15 @@ def test_bodies_with_line_breaks_decode_without_a_character_class_for_all(spark)
     assert {r.page_id: r.page and r.page.next for r in decoded.collect()} == {0: "5", 1: "5"} | dict.fromkeys(range(2, 7))
 
 
+def test_records_come_from_one_decoding_of_each_body(spark):
+    """Bodies made up for this test: two records, then an empty array, no array, an error page and no body."""
+    bodies = ['{"assets": [{"asset_id": "A"}, {}], "next": "5"}', '{"assets": []}', '{"assets": null}', '{"next": "5"}', "<html>", None]
+    records = explode_asset_pages(spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string"))
+    for used in (records, records.select("page_id", "record.asset_id")):
+        assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert sorted((r.page_id, r.position, r.record.asset_id, r.has_next) for r in records.collect()) == [(0, 0, "A", True), (0, 1, None, True)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_digest(spark, folder):
     from quotewise.plans import digest, result_sql
